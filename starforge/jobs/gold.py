@@ -400,3 +400,46 @@ SELECT (SELECT count(*) FROM valid)::BIGINT AS silver_rows, count(*)::BIGINT AS
   (SELECT count(*) FROM (SELECT 1 FROM fact GROUP BY RollDateTime, GameID, SystemID HAVING count(*) > 1))::BIGINT
     AS duplicate_identities
 FROM fact""")
+
+
+def load_gold_star(spark: SparkSession, tables_dir: str, at: str = DEFAULT_LOAD_TIME,
+                   work: str | None = None) -> DataFrame:
+    """Gold build: every dimension from one silver read, then the facts once all dimensions are stored.
+
+    Dimensions are written first (the existing character and user dimensions are
+    extended, the others built); the lookup fact is then merged insert-only on
+    event identity into a fact table partitioned by date key, so a rerun adds
+    nothing. Returns the stored fact.
+    """
+    from starforge.jobs.star import build_star
+
+    return build_star(spark, tables_dir, at, work)
+
+
+def landing_to_gold_end_to_end(spark: SparkSession, tables_dir: str, user: str = "loader",
+                               at: str = DEFAULT_LOAD_TIME, work: str | None = None) -> DataFrame:
+    """Landing to bronze, silver, character dimension and fact, ending in the average-roll report."""
+    from starforge.jobs.star import run_end_to_end
+
+    return run_end_to_end(spark, tables_dir, user, at, work)
+
+
+def _end_to_end_sql() -> str:
+    from starforge.jobs.layers import LOAD_BRONZE_SQL
+
+    return f"""
+WITH bronze AS ({LOAD_BRONZE_SQL}),
+silver AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY RollDateTime, GameID, SystemID
+      ORDER BY EventProcessedUtcTime DESC NULLS LAST, EventEnqueuedUtcTime DESC NULLS LAST, Roll DESC NULLS LAST,
+               Class DESC NULLS LAST, Dice DESC NULLS LAST, Location DESC NULLS LAST, Name DESC NULLS LAST,
+               PartitionId DESC NULLS LAST, Race DESC NULLS LAST) AS _rn
+    FROM bronze) WHERE _rn = 1 AND Roll >= 1
+)
+SELECT Class, Race, avg(Roll)::DOUBLE AS AvgRoll, count(*)::BIGINT AS rolls
+FROM silver GROUP BY Class, Race ORDER BY AvgRoll DESC"""
+
+
+LANDING_TO_GOLD_END_TO_END_SQL = _end_to_end_sql()

@@ -41,14 +41,15 @@ def new_members(source_members: DataFrame, existing: DataFrame, natural_keys: Se
 
 
 def load_dimension(source: DataFrame, spec: DimensionSpec, existing: DataFrame | None = None,
-                   stamps: Mapping[str, Column] | None = None) -> DataFrame:
+                   stamps: Mapping[str, Column] | None = None, attributes: Sequence[str] = ()) -> DataFrame:
     """The dimension's next state: existing members unchanged plus unseen ones.
 
     New members are numbered ``max(existing key) + 1, + 2, ...`` in the spec's
     order, so a second load with the same source adds nothing and old keys never
-    change. Without ``existing`` the keys start at 1.
+    change. Without ``existing`` the keys start at 1. ``attributes`` are carried
+    along and must be determined by the natural key.
     """
-    found = members(source, spec.natural_keys)
+    found = members(source, [*spec.natural_keys, *attributes])
     if existing is None:
         fresh, base = found, 0
     else:
@@ -57,6 +58,6 @@ def load_dimension(source: DataFrame, spec: DimensionSpec, existing: DataFrame |
     for name, value in (stamps or {}).items():
         keyed = keyed.withColumn(name, value)
     if existing is None:
-        return keyed.select(spec.key, *spec.natural_keys, *(stamps or {}))
+        return keyed.select(spec.key, *spec.natural_keys, *attributes, *(stamps or {}))
     return existing.unionByName(keyed.select(*[c for c in existing.columns if c in keyed.columns]),
                                 allowMissingColumns=True)

@@ -10,13 +10,13 @@ idempotent, so rerunning an interrupted one converges to the same state.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,6 +75,14 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str,
     return read_table(spark, path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Scan a stored table; a table left without files reads as no rows of ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def truncate_table(spark: SparkSession, path: str) -> DataFrame:
     """Remove all rows and keep the schema."""
     current = read_table(spark, path)
@@ -99,7 +107,7 @@ def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partitio
     values = [r[0] for r in (touched if touched is not None else source.select(partition_col).distinct()).collect()]
     if not values:
         return
-    target = read_table(spark, path)
+    target = read_or_empty(spark, path, source.schema)
     has_null = any(v is None for v in values)
     keep = F.col(partition_col).isin([v for v in values if v is not None])
     if has_null:
@@ -123,17 +131,16 @@ def _drop_partition(spark: SparkSession, path: str, col: str, value) -> None:
     remove_own_path(spark, f"{path.rstrip('/')}/{col}={name}")
 
 
-def log_stage(spark: SparkSession, log_path: str, stage: str, at: dt.datetime,
+def log_stage(spark: SparkSession, log_path: str, stage: str, at: str,
               slice_date: str | None = None, slice_hour: str | None = None) -> None:
-    """Append one run-log row (time, slice and stage); the log is created on first use."""
-    schema = T.StructType([
-        T.StructField("loaddate", T.TimestampType()),
-        T.StructField("slice_date", T.StringType()),
-        T.StructField("loadhour", T.StringType()),
-        T.StructField("layer", T.StringType()),
-    ])
-    row = spark.createDataFrame([(at, slice_date, slice_hour, stage)], schema)
-    row.coalesce(1).write.mode("append").parquet(log_path)
+    """Append one run-log row (time as UTC text, slice and stage); the log is created on first use."""
+    row = spark.range(1).select(
+        F.lit(at).cast("timestamp").alias("loaddate"),
+        F.lit(slice_date).cast("string").alias("slice_date"),
+        F.lit(slice_hour).cast("string").alias("loadhour"),
+        F.lit(stage).alias("layer"),
+    )
+    row.write.mode("append").parquet(log_path)
 
 
 def partition_value(col: str | Column) -> Column:
