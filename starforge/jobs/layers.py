@@ -260,7 +260,8 @@ def retract_player_rolls(spark: SparkSession, tables_dir: str,
     doomed = join_on(table, listed, ["Name"], "left_semi", null_safe=False)
     touched = doomed.select(layers.PARTITION).distinct()
     merge_partitions(spark, path, listed, layers.PARTITION,
-                     lambda t, s: delete_rows(t, F.col("Name").isin(list(names))), touched=touched)
+                     lambda t, s: delete_rows(t, F.col("Name").isin(list(names))), touched=touched,
+                     may_empty=True)
     return layers.read_layer(spark, path, BRONZE_WITHOUT_META)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SRC = "__s_"
@@ -38,7 +38,8 @@ def _keyed_join(target: DataFrame, source: DataFrame, keys: Sequence[str], how:
     return tgt.join(src, cond, how)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: Sequence[str],
+           version_order: Sequence[str] | None = None) -> DataFrame:
     """Insert new keys; replace a target row only when its ``compare`` columns differ.
 
     Each target row is judged alone against the source row of its key: it stays
@@ -46,12 +47,34 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: S
     the compared columns are equal, and otherwise becomes the source row. Keys
     only in the source are added. Nothing is deleted. ``source`` must carry every
     target column (new audit stamps included).
+
+    With ``version_order`` the source may hold several versions of a key; the
+    greatest by that order, then by every other column (NULL lowest), is used.
+    Without it the source must hold one row per key.
+
+    Target and source rows are unioned and meet in one window partitioned by the
+    key columns, which groups NULL keys together: one shuffle, no join on
+    rewritten NULL-safe keys, and key groups only as large as a key's versions.
     """
-    j = _keyed_join(target, source, keys, "full_outer")
-    in_t, in_s = F.col("__in_t").isNotNull(), F.col("__in_s").isNotNull()
-    same = all_equal([F.col(c) for c in compare], [source_col(c) for c in compare])
-    take_source = ~in_t | (in_s & ~same)
-    return j.select(*[F.when(take_source, source_col(c)).otherwise(F.col(c)).alias(c) for c in target.columns])
+    cols = list(target.columns)
+    order = list(version_order or [])
+    ranked = order + [c for c in cols if c not in keys and c not in order]
+    field = {c: f"_{i}" for i, c in enumerate(ranked)}
+    tagged = (target.select(*cols, F.lit(0).alias("__side"))
+              .unionByName(source.select(*cols, F.lit(1).alias("__side"))))
+    whole = Window.partitionBy(*keys).orderBy("__side").rowsBetween(Window.unboundedPreceding,
+                                                                   Window.unboundedFollowing)
+    numbered = Window.partitionBy(*keys).orderBy("__side")
+    best = F.max(F.when(F.col("__side") == 1, F.struct(*[F.col(c).alias(field[c]) for c in ranked])))
+    x = (tagged.withColumn("__best", best.over(whole))
+         .withColumn("__has_t", F.min("__side").over(whole) == 0)
+         .withColumn("__n", F.row_number().over(numbered)))
+    from_source = {c: (F.col(f"__best.{field[c]}") if c in field else F.col(c)) for c in cols}
+    same = all_equal([F.col(c) for c in compare], [from_source[c] for c in compare])
+    is_target = F.col("__side") == 0
+    keep = is_target | (~F.col("__has_t") & (F.col("__n") == 1))
+    take_source = ~is_target | (F.col("__best").isNotNull() & ~same)
+    return x.filter(keep).select(*[F.when(take_source, from_source[c]).otherwise(F.col(c)).alias(c) for c in cols])
 
 
 def upsert_with_assignments(target: DataFrame, source: DataFrame, keys: Sequence[str],

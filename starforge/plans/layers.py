@@ -16,7 +16,7 @@ from starforge.functions.times import two_digit_hour, two_digit_minute
 from starforge.operators.dedupe import latest_per_key
 from starforge.operators.merge import insert_missing, merge_by_content, upsert
 from starforge.plans.rolls import EVENT_COLUMNS, IDENTITY, VERSION_ORDER, content_hash, family_name, first_name
-from starforge.plans.rolls import is_valid_roll, latest_versions, with_roll_time
+from starforge.plans.rolls import is_valid_roll, with_roll_time
 from starforge.sources.landing import LANDING_COLUMNS
 from starforge.sources.tables import merge_partitions, partition_value, read_table
 
@@ -41,14 +41,13 @@ def with_partition(df: DataFrame) -> DataFrame:
 
 
 def bronze_source(landed: DataFrame, user: str, at: Column) -> DataFrame:
-    """A landing batch as bronze rows: latest version per identity, lineage, stamps and hash.
+    """A landing batch as bronze rows with lineage, stamps and hash (every version, not yet reduced).
 
     ``landed`` carries the twelve landing columns plus either ``_MetaData``
     (from a file scan) or ``source_file`` and ``file_modification_time``.
     """
-    latest = latest_versions(landed)
     meta = F.col("_MetaData") if "_MetaData" in landed.columns else file_metadata()
-    out = latest.select(*LANDING_COLUMNS, meta.alias("_MetaData"), F.lit(user).alias("_LoadUser"),
+    out = landed.select(*LANDING_COLUMNS, meta.alias("_MetaData"), F.lit(user).alias("_LoadUser"),
                         at.alias("_LoadTimestamp"), content_hash().alias("_RowHash"))
     return with_partition(out)
 
@@ -59,8 +58,8 @@ def bronze_rows(bronze: DataFrame) -> DataFrame:
 
 
 def merge_bronze(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert on event identity; a target row is replaced only when a landing column differs."""
-    return upsert(target, source.select(*target.columns), IDENTITY, LANDING_COLUMNS)
+    """Upsert the latest source version of each identity; a target row is replaced only when a landing column differs."""
+    return upsert(target, source.select(*target.columns), IDENTITY, LANDING_COLUMNS, version_order=VERSION_ORDER)
 
 
 def load_bronze(spark: SparkSession, path: str, landed: DataFrame, user: str, at: Column) -> None:

@@ -91,39 +91,41 @@ def truncate_table(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partition_col: str,
                      merge: Callable[[DataFrame, DataFrame], DataFrame],
-                     touched: DataFrame | None = None) -> None:
+                     touched: DataFrame | None = None, may_empty: bool = False) -> None:
     """Apply ``merge(target_slice, source)`` to the partitions ``source`` touches.
 
     Only those partitions are read and rewritten: their distinct values (a list
-    bounded by the number of partitions) select the target slice, the merged
-    slice is staged, and then written back with dynamic partition overwrite.
-    ``merge`` must keep every row of the slice it is given or replace it, and
-    never move a row to another partition. Partitions emptied by a delete are
-    removed explicitly.
+    bounded by the number of partitions) select the target slice, and the merged
+    slice is written back with dynamic partition overwrite, which stages the new
+    files and swaps the partitions at commit, so a failed write leaves the table
+    as it was. ``merge`` must never move a row to another partition. With
+    ``may_empty`` (deletes), partitions left without rows are removed.
     """
     if not table_exists(spark, path):
-        write_table(merge(source.where(F.lit(False)), source), path, "overwrite", [partition_col])
+        write_table(_balanced(merge(source.where(F.lit(False)), source), partition_col), path, "overwrite",
+                    [partition_col])
         return
     values = [r[0] for r in (touched if touched is not None else source.select(partition_col).distinct()).collect()]
     if not values:
         return
     target = read_or_empty(spark, path, source.schema)
-    has_null = any(v is None for v in values)
     keep = F.col(partition_col).isin([v for v in values if v is not None])
-    if has_null:
+    if any(v is None for v in values):
         keep = keep | F.col(partition_col).isNull()
-    sliced = target.filter(keep)
-    merged = merge(sliced, source)
-    staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:8]}"
-    write_table(merged.select(*target.columns), staging, "overwrite", [partition_col])
-    staged = read_table(spark, staging)
+    merged = merge(target.filter(keep), source).select(*target.columns)
+    remaining = set(values)
+    if may_empty:
+        remaining = {r[0] for r in merged.select(partition_col).distinct().collect()}
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_table(staged.select(*target.columns), path, "overwrite", [partition_col])
-    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    write_table(_balanced(merged, partition_col), path, "overwrite", [partition_col])
     for v in values:
-        if v not in written:
+        if v not in remaining:
             _drop_partition(spark, path, partition_col, v)
-    remove_own_path(spark, staging)
+
+
+def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Group rows by output partition before writing, letting AQE split large ones and merge small ones."""
+    return df.hint("rebalance", partition_col)
 
 
 def _drop_partition(spark: SparkSession, path: str, col: str, value) -> None:
