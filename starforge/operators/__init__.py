@@ -1,6 +1,15 @@
 """Generic DataFrame operators, free of any one data domain."""
 
-from starforge.operators.analytics import count_rows, group_counts, previous_in_order, stats_by, top_k
+from starforge.operators.analytics import (
+    count_rows,
+    group_counts,
+    last_rows,
+    preview,
+    previous_in_order,
+    stats_by,
+    top_k,
+)
+from starforge.operators.columns import derive, map_columns, with_audit
 from starforge.operators.calendar import CALENDAR_COLUMNS, calendar_columns, dim_calendar
 from starforge.operators.dedupe import distinct_rows, latest_per_key
 from starforge.operators.dimensions import DimensionSpec, load_dimension, members, new_members
@@ -22,7 +31,7 @@ from starforge.operators.merge import (
 from starforge.operators.quality import drop_marked, flag_rejects, keep_matching, keep_valid, mark_invalid
 
 __all__ = [
-    "CALENDAR_COLUMNS", "DimensionSpec", "all_equal", "assign_dense_keys", "assign_sparse_keys",
+    "CALENDAR_COLUMNS", "DimensionSpec", "derive", "last_rows", "map_columns", "preview", "with_audit", "all_equal", "assign_dense_keys", "assign_sparse_keys",
     "attach_key", "calendar_columns", "classify_actions", "combine", "count_rows", "delete_rows",
     "dim_calendar", "distinct_rows", "drop_marked", "drop_members", "flag_rejects", "group_counts",
     "insert_missing", "join_on", "keep_matching", "keep_members", "keep_valid", "latest_per_key",

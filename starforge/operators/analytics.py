@@ -52,6 +52,16 @@ def top_k(df: DataFrame, order_by: Sequence[Column], n: int, rank: str = "rank")
     return best.withColumn(rank, F.row_number().over(w).cast("int"))
 
 
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` a top-n in that order, else any ``n`` rows."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def last_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The last ``n`` rows in ascending ``order_by``, kept as a DataFrame (reversed order, then limit)."""
+    return df.orderBy(*[F.col(c).desc_nulls_first() for c in order_by]).limit(n)
+
+
 def previous_in_order(df: DataFrame, order_by: Sequence[str], value: str, prev: str,
                       default: Column | None = None, num_partitions: int | None = None) -> DataFrame:
     """Add ``prev``: ``value`` of the preceding row in a global order (``default`` for the first).

@@ -24,8 +24,8 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
 
 def assign_dense_keys(members: DataFrame, order_by: Sequence[str | Column], key: str,
                       base: int = 0, num_partitions: int | None = None,
-                      key_type: str = "bigint") -> DataFrame:
-    """Number rows ``base + 1, base + 2, ...`` in ascending ``order_by`` (NULL first).
+                      key_type: str = "bigint", start: int = 1, step: int = 1) -> DataFrame:
+    """Number rows ``base + start, base + start + step, ...`` in ascending ``order_by`` (NULL first).
 
     Equal to a global ``row_number()`` over that order, but distributed: the
     rows are range-partitioned and sorted within partitions, each row takes its
@@ -52,7 +52,8 @@ def assign_dense_keys(members: DataFrame, order_by: Sequence[str | Column], key:
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     # offsets has one row per partition, so broadcasting it is bounded by the partition count
     out = with_pos.join(F.broadcast(offsets), "_pid")
-    keyed = out.withColumn(key, (F.lit(base) + F.col("_off") + F.col("_idx") + F.lit(1)).cast(key_type))
+    position = F.col("_off") + F.col("_idx")
+    keyed = out.withColumn(key, (F.lit(base + start) + position * F.lit(step)).cast(key_type))
     return keyed.drop("_mid", "_pid", "_idx", "_off")
 
 

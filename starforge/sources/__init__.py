@@ -12,10 +12,13 @@ from starforge.sources.landing import (
 )
 from starforge.sources.tables import (
     create_empty,
+    init_layer,
+    list_tables,
     log_stage,
     merge_partitions,
     partition_value,
     read_table,
+    register_external,
     replace_table,
     table_exists,
     truncate_table,
@@ -23,7 +26,8 @@ from starforge.sources.tables import (
 )
 
 __all__ = [
-    "LANDING_COLUMNS", "LANDING_SCHEMA", "create_empty", "log_stage", "merge_partitions",
+    "LANDING_COLUMNS", "LANDING_SCHEMA", "create_empty", "init_layer", "list_tables", "log_stage",
+    "register_external", "merge_partitions",
     "partition_value", "read_jdbc", "read_landing", "read_table", "register_landing",
     "relative_source", "replace_table", "slice_glob", "table_exists", "truncate_table",
     "with_file_lineage", "write_table",

@@ -39,8 +39,32 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored table (Parquet folder)."""
-    return spark.read.parquet(path)
+    """Scan a stored table: a Parquet folder by path, or a catalog table by name."""
+    if "/" in path or ":" in path:
+        return spark.read.parquet(path)
+    return spark.table(path)
+
+
+def register_external(spark: SparkSession, name: str, path: str, fmt: str = "json",
+                      schema: T.StructType | None = None) -> DataFrame:
+    """Expose files to SQL as an external catalog table over ``path``."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+
+
+def init_layer(spark: SparkSession, database: str, location: str | None = None, reset: bool = False) -> None:
+    """Create (or with ``reset`` drop and recreate) a layer's database and make it current."""
+    if reset:
+        spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    spark.catalog.setCurrentDatabase(database)
+
+
+def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """Names of a layer's tables."""
+    return sorted(t.name for t in spark.catalog.listTables(database))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

@@ -181,3 +181,23 @@ def test_top_k_ranks_a_total_order(spark):
     best = top_k(df, [F.col("v").desc(), F.col("id").desc()], 5).collect()
     assert [r["rank"] for r in best] == [1, 2, 3, 4, 5]
     assert [r["v"] for r in best] == [999, 998, 997, 996, 995]
+
+
+def test_keys_with_start_and_step(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",)], "v string")
+    got = {r.v: r.k for r in assign_dense_keys(df, ["v"], "k", base=100, start=5, step=10).collect()}
+    assert got == {"a": 105, "b": 115, "c": 125}
+
+
+def test_column_helpers_and_row_windows(spark):
+    from starforge.operators import derive, last_rows, map_columns, preview, with_audit
+
+    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "a bigint, b string")
+    mapped = map_columns(df, {"a": "id", "b": "label"})
+    assert mapped.columns == ["id", "label"]
+    assert map_columns(df, {"a": "id", "b": "id"}).columns == ["id"]
+    assert derive(df, {"c": "a * 2", "a": F.col("a") + 1}).orderBy("a").first()["c"] == 2
+    stamped = with_audit(df, "me", F.lit("2025-07-01 00:00:00").cast("timestamp"), date_col="d").first()
+    assert stamped["_LoadUser"] == "me" and str(stamped["d"]) == "2025-07-01"
+    assert [r.a for r in last_rows(df, 2, ["a"]).collect()] == [3, 2]
+    assert [r.a for r in preview(df, 2, [F.col("a").asc()]).collect()] == [1, 2]
