@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.dedupe import latest_per_key
+
 _SRC = "__s_"
 
 
@@ -28,14 +30,42 @@ def all_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return out
 
 
-def _keyed_join(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    src = source.select(*[F.col(c).alias(_SRC + c) for c in source.columns]).withColumn("__in_s", F.lit(True))
-    tgt = target.withColumn("__in_t", F.lit(True))
-    cond = None
-    for k in keys:
-        term = tgt[k].eqNullSafe(src[_SRC + k])
-        cond = term if cond is None else cond & term
-    return tgt.join(src, cond, how)
+def _encoded_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add NULL-free encodings of the keys, (coalesce(k, default), isnull(k)), for plain equi-joins.
+
+    Joining and grouping on the same encoded columns lets a reduced source keep
+    its hash partitioning into the join, and a NULL key still matches a NULL key.
+    """
+    cols = []
+    out = df
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if dtype.simpleString() == "string" else F.lit(0).cast(dtype)
+        out = out.withColumn(f"__k{i}", F.coalesce(F.col(k), default)).withColumn(f"__n{i}", F.col(k).isNull())
+        cols += [f"__k{i}", f"__n{i}"]
+    return out, cols
+
+
+def _reduced_source(source: DataFrame, keys: Sequence[str], version_order: Sequence[str] | None) -> DataFrame:
+    """The source with encoded keys, one row per key when a version order is given.
+
+    The reduction is a partial-then-final aggregate, so copies of one key
+    collapse on the map side however many there are.
+    """
+    encoded, enc = _encoded_keys(source, keys)
+    if version_order is None:
+        return encoded
+    return latest_per_key(encoded, enc, list(version_order))
+
+
+def _distinct_target_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    encoded, enc = _encoded_keys(target.select(*keys), keys)
+    return encoded.select(*enc).distinct()
+
+
+def _source_side(source: DataFrame, enc: Sequence[str]) -> DataFrame:
+    return source.select(*enc, *[F.col(c).alias(_SRC + c) for c in source.columns if c not in enc],
+                         F.lit(True).alias("__in_s"))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: Sequence[str],
@@ -52,29 +82,21 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: S
     greatest by that order, then by every other column (NULL lowest), is used.
     Without it the source must hold one row per key.
 
-    Target and source rows are unioned and meet in one window partitioned by the
-    key columns, which groups NULL keys together: one shuffle, no join on
-    rewritten NULL-safe keys, and key groups only as large as a key's versions.
+    Plan: the source is reduced per key with map-side partial aggregation; target
+    rows meet it in a LEFT join (AQE can split a key that holds a large share of
+    the target), and new keys come from an anti join against the distinct
+    target keys. No full outer join, no window over a key group.
     """
     cols = list(target.columns)
-    order = list(version_order or [])
-    ranked = order + [c for c in cols if c not in keys and c not in order]
-    field = {c: f"_{i}" for i, c in enumerate(ranked)}
-    tagged = (target.select(*cols, F.lit(0).alias("__side"))
-              .unionByName(source.select(*cols, F.lit(1).alias("__side"))))
-    whole = Window.partitionBy(*keys).orderBy("__side").rowsBetween(Window.unboundedPreceding,
-                                                                   Window.unboundedFollowing)
-    numbered = Window.partitionBy(*keys).orderBy("__side")
-    best = F.max(F.when(F.col("__side") == 1, F.struct(*[F.col(c).alias(field[c]) for c in ranked])))
-    x = (tagged.withColumn("__best", best.over(whole))
-         .withColumn("__has_t", F.min("__side").over(whole) == 0)
-         .withColumn("__n", F.row_number().over(numbered)))
-    from_source = {c: (F.col(f"__best.{field[c]}") if c in field else F.col(c)) for c in cols}
-    same = all_equal([F.col(c) for c in compare], [from_source[c] for c in compare])
-    is_target = F.col("__side") == 0
-    keep = is_target | (~F.col("__has_t") & (F.col("__n") == 1))
-    take_source = ~is_target | (F.col("__best").isNotNull() & ~same)
-    return x.filter(keep).select(*[F.when(take_source, from_source[c]).otherwise(F.col(c)).alias(c) for c in cols])
+    src = _reduced_source(source.select(*cols), keys, version_order)
+    tgt, enc = _encoded_keys(target, keys)
+    side = _source_side(src, enc)
+    matched = tgt.join(side, list(enc), "left")
+    same = all_equal([F.col(c) for c in compare], [source_col(c) for c in compare])
+    take_source = F.col("__in_s").isNotNull() & ~same
+    kept = matched.select(*[F.when(take_source, source_col(c)).otherwise(F.col(c)).alias(c) for c in cols])
+    inserted = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti").select(*cols)
+    return kept.unionByName(inserted)
 
 
 def upsert_with_assignments(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -84,28 +106,25 @@ def upsert_with_assignments(target: DataFrame, source: DataFrame, keys: Sequence
     Matched target rows get ``on_match`` (columns not assigned keep their value);
     source keys absent from the target are inserted with ``on_insert`` (columns
     not assigned are NULL); unmatched target rows stay. Refer to source values
-    with ``source_col``.
+    with ``source_col``. ``source`` holds one row per key.
     """
-    j = _keyed_join(target, source, keys, "full_outer")
-    in_t, in_s = F.col("__in_t").isNotNull(), F.col("__in_s").isNotNull()
-    cols = []
-    for c in target.columns:
-        dtype = target.schema[c].dataType
-        inserted = on_insert.get(c, F.lit(None)).cast(dtype)
-        matched = on_match.get(c, F.col(c)).cast(dtype)
-        cols.append(F.when(~in_t, inserted).when(in_s, matched).otherwise(F.col(c)).alias(c))
-    return j.select(*cols)
+    cols = list(target.columns)
+    src, enc = _encoded_keys(source, keys)
+    tgt, _ = _encoded_keys(target, keys)
+    matched = tgt.join(_source_side(src, enc), list(enc), "left")
+    is_match = F.col("__in_s").isNotNull()
+    updated = matched.select(*[F.when(is_match, on_match.get(c, F.col(c))).otherwise(F.col(c))
+                               .cast(target.schema[c].dataType).alias(c) for c in cols])
+    new = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti")
+    new = _source_side(new, enc)
+    inserted = new.select(*[on_insert.get(c, F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in cols])
+    return updated.unionByName(inserted)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add source rows whose key the target lacks; existing rows never change."""
-    src = source.select(*[F.col(c).alias(_SRC + c) for c in source.columns])
-    cond = None
-    for k in keys:
-        term = src[_SRC + k].eqNullSafe(target[k])
-        cond = term if cond is None else cond & term
-    new = src.join(target.select(*keys), cond, "left_anti")
-    new = new.select(*[F.col(_SRC + c).alias(c) for c in source.columns])
+    src, enc = _encoded_keys(source, keys)
+    new = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti").select(*source.columns)
     return target.unionByName(new, allowMissingColumns=True)
 
 
@@ -114,20 +133,22 @@ def classify_actions(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """Label each key of target or source: insert, target_only, unchanged or update.
 
     ``unchanged`` needs every target row of the key to equal the source row in
-    ``compare``; one differing row makes it ``update``.
+    ``compare``; one differing row makes it ``update``. ``source`` holds one row
+    per key. Target rows meet the source in a LEFT join and are then reduced per
+    key (partial aggregation), so a hot key never sits in one task.
     """
     cols = list(dict.fromkeys([*keys, *compare]))
-    j = _keyed_join(target.select(*cols), source.select(*cols), keys, "full_outer")
+    src, enc = _encoded_keys(source.select(*cols), keys)
+    tgt, _ = _encoded_keys(target.select(*cols), keys)
+    matched = tgt.join(_source_side(src, enc), list(enc), "left")
     same = all_equal([F.col(c) for c in compare], [source_col(c) for c in compare])
-    key_cols = [F.coalesce(F.col(k), source_col(k)).alias(k) for k in keys]
-    per_row = j.select(*key_cols, F.col("__in_t").isNotNull().alias("t"),
-                       F.col("__in_s").isNotNull().alias("s"), same.alias("eq"))
-    per_key = per_row.groupBy(*keys).agg(F.max("t").alias("t"), F.max("s").alias("s"), F.min("eq").alias("eq"))
-    label = (F.when(~F.col("t"), F.lit("insert"))
-             .when(~F.col("s"), F.lit("target_only"))
-             .when(F.col("eq"), F.lit("unchanged"))
-             .otherwise(F.lit("update")))
-    return per_key.select(*keys, label.alias(action))
+    per_key = matched.groupBy(*enc).agg(
+        *[F.first(k).alias(k) for k in keys],
+        F.max(F.col("__in_s").isNotNull()).alias("s"), F.min(same).alias("eq"))
+    label = F.when(~F.col("s"), F.lit("target_only")).when(F.col("eq"), F.lit("unchanged")).otherwise(F.lit("update"))
+    known = per_key.select(*keys, label.alias(action))
+    new = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti")
+    return known.unionByName(new.select(*keys, F.lit("insert").alias(action)))
 
 
 def merge_by_content(target: DataFrame, source: DataFrame, keys: Sequence[str],
