@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs.common import load_time, source_table
-from starforge.operators.merge import insert_missing
 from starforge.plans import gold, layers
 from starforge.plans.rolls import IDENTITY
 from starforge.session import new_work_dir
-from starforge.sources.tables import log_stage, merge_partitions, read_table, replace_table, table_exists
+from starforge.sources.tables import append_missing, log_stage, read_table, replace_table, table_exists
 from starforge.sources.tables import write_table
 
 FACT_PARTITION = "DateID"
@@ -26,9 +25,8 @@ def _store_dimension(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 
 
 def merge_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
-    """Insert-only merge of fact rows on event identity into a date-partitioned fact table."""
-    merge_partitions(spark, path, fact, FACT_PARTITION,
-                     lambda t, s: insert_missing(t, s.select(*t.columns), IDENTITY))
+    """Insert-only merge of fact rows on event identity into a date-partitioned fact table (appends only)."""
+    append_missing(spark, path, fact, IDENTITY, FACT_PARTITION)
     return read_table(spark, path).select(*fact.columns)
 
 
@@ -82,8 +80,7 @@ def run_end_to_end(spark: SparkSession, tables_dir: str, user: str, at: str, wor
     fact = gold.attach_key(silver, characters, ["Class", "Race"], ["CharacterID"], "left").select(
         *IDENTITY, "CharacterID", "Roll", layers.partition_value("RollDateTime").alias(layers.PARTITION))
     fact_path = f"{work}/fact"
-    merge_partitions(spark, fact_path, fact, layers.PARTITION,
-                     lambda tg, s: insert_missing(tg, s.select(*tg.columns), IDENTITY))
+    append_missing(spark, fact_path, fact, IDENTITY, layers.PARTITION)
     log_stage(spark, log, "fact", at)
     stored_fact = read_table(spark, fact_path)
     return gold.average_roll_report(stored_fact, read_table(spark, dim_path))

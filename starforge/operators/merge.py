@@ -121,11 +121,15 @@ def upsert_with_assignments(target: DataFrame, source: DataFrame, keys: Sequence
     return updated.unionByName(inserted)
 
 
+def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key the target lacks (NULL-safe anti join against the distinct target keys)."""
+    src, enc = _encoded_keys(source, keys)
+    return src.join(_distinct_target_keys(target, keys), list(enc), "left_anti").select(*source.columns)
+
+
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add source rows whose key the target lacks; existing rows never change."""
-    src, enc = _encoded_keys(source, keys)
-    new = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti").select(*source.columns)
-    return target.unionByName(new, allowMissingColumns=True)
+    return target.unionByName(new_rows(target, source, keys), allowMissingColumns=True)
 
 
 def classify_actions(target: DataFrame, source: DataFrame, keys: Sequence[str],

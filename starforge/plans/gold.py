@@ -169,6 +169,22 @@ def player_history(silver: DataFrame, bucket: str = "hour") -> DataFrame:
     return hist
 
 
+def refresh_player_history(existing: DataFrame, silver: DataFrame, batch: DataFrame,
+                           bucket: str = "hour") -> DataFrame:
+    """Reopen the history of every player in ``batch`` (late rows included) and keep surviving keys.
+
+    The affected players' histories are recomputed from all their silver rows;
+    a version that still starts at the same time keeps its key, new versions get
+    keys above the existing maximum, and other players are untouched.
+    """
+    from starforge.operators.history import reload_history
+    from starforge.operators.joins import join_on
+
+    touched = batch.select("Name").distinct()
+    affected = join_on(silver, touched, ["Name"], "left_semi")
+    return reload_history(existing, player_history(affected, bucket), ["name"], "player_ID")
+
+
 def bridge(silver: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct (user, game, system, location) with the user and game surrogates."""
     tuples = silver.select("Name", "GameID", "SystemID", "Location").distinct()

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from starforge.functions.times import two_digit_hour, two_digit_minute
 from starforge.operators.dedupe import latest_per_key
-from starforge.operators.merge import insert_missing, merge_by_content, upsert
+from starforge.operators.merge import merge_by_content, upsert
 from starforge.plans.rolls import EVENT_COLUMNS, IDENTITY, VERSION_ORDER, content_hash, family_name, first_name
 from starforge.plans.rolls import is_valid_roll, with_roll_time
 from starforge.sources.landing import LANDING_COLUMNS
-from starforge.sources.tables import merge_partitions, partition_value, read_table
+from starforge.sources.tables import append_missing, merge_partitions, partition_value, read_table
 
 PARTITION = "_event_date"
 AUDIT = ["_MetaData", "_LoadUser", "_LoadTimestamp"]
@@ -120,8 +120,7 @@ def silver_by_content_source(bronze: DataFrame, sentinel: int = -999) -> DataFra
 
 def load_silver_by_content(spark: SparkSession, path: str, bronze: DataFrame) -> None:
     """Insert unseen event tuples only; a corrected event keeps both versions."""
-    merge_partitions(spark, path, silver_by_content_source(bronze), PARTITION,
-                     lambda t, s: insert_missing(t, s.select(*t.columns), EVENT_COLUMNS))
+    append_missing(spark, path, silver_by_content_source(bronze), EVENT_COLUMNS, PARTITION)
 
 
 def run_context(context: Mapping[str, str]) -> list[Column]:

@@ -147,6 +147,31 @@ def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partitio
             _drop_partition(spark, path, partition_col, v)
 
 
+def append_missing(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
+                   partition_col: str) -> None:
+    """Insert-only merge: append the source rows whose key the table lacks; stored rows are never rewritten.
+
+    Only the keys of the partitions the source touches are read (partition
+    pruning), new rows are found with an anti join on NULL-safe keys, and they
+    are appended into their partitions. A rerun finds every key present and
+    writes nothing. ``partition_col`` must be a function of the key.
+    """
+    from starforge.operators.merge import new_rows
+
+    if not table_exists(spark, path):
+        write_table(_balanced(source, partition_col), path, "overwrite", [partition_col])
+        return
+    values = [r[0] for r in source.select(partition_col).distinct().collect()]
+    if not values:
+        return
+    stored = read_or_empty(spark, path, source.schema)
+    keep = F.col(partition_col).isin([v for v in values if v is not None])
+    if any(v is None for v in values):
+        keep = keep | F.col(partition_col).isNull()
+    fresh = new_rows(stored.filter(keep).select(*keys), source, keys).select(*stored.columns)
+    write_table(_balanced(fresh, partition_col), path, "append", [partition_col])
+
+
 def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
     """Group rows by output partition before writing, letting AQE split large ones and merge small ones."""
     return df.hint("rebalance", partition_col)
