@@ -251,10 +251,23 @@ def wide_ids() -> dict[str, tuple[str, Column]]:
     }
 
 
+def _tuple_keys(silver: DataFrame, attributes: DataFrame, natural: list[str],
+                mapping: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Surrogates resolved once per distinct attribute tuple instead of once per fact row."""
+    return attribute_ids(silver.select(*natural).distinct(), attributes, mapping)
+
+
 def fact_wide(silver: DataFrame, attributes: DataFrame, players: DataFrame) -> DataFrame:
-    """Eight attribute and player surrogates, calendar key, hour and roll; rows without a time drop."""
+    """Eight attribute and player surrogates, calendar key, hour and roll; rows without a time drop.
+
+    The seven attribute keys are looked up on the distinct (Name, Race, Class,
+    Location, Dice) tuples, so the fact itself takes one join for them and one
+    for the player key.
+    """
+    natural = ["Name", "Race", "Class", "Location", "Dice"]
+    tuples = _tuple_keys(silver, attributes, natural, wide_ids())
     f = with_roll_time(silver).filter(F.col("RollDT").isNotNull())
-    f = attribute_ids(f, attributes, wide_ids())
+    f = attach_key(f, tuples, natural, WIDE_IDS, "left")
     p = players.select(F.col("gameid").alias("GameID"), F.col("name").alias("Name"),
                        F.col("race").alias("Race"), F.col("class").alias("Class"), "player_ID")
     f = attach_key(f, p, ["GameID", "Name", "Race", "Class"], ["player_ID"], "left")
@@ -263,10 +276,16 @@ def fact_wide(silver: DataFrame, attributes: DataFrame, players: DataFrame) -> D
 
 
 def fact_compact(silver: DataFrame, attributes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """System and game ids, dice key, calendar key, hour, roll and the player-profile key."""
+    """System and game ids, dice key, calendar key, hour, roll and the player-profile key.
+
+    The profile key and dice key are resolved on the distinct (Name, Race,
+    Class, Location, Dice) tuples and joined to the fact once.
+    """
+    natural = ["Name", "Race", "Class", "Location", "Dice"]
+    tuples = _tuple_keys(silver, attributes, natural, {**profile_ids(), "dice_id": ("dice", F.col("Dice"))})
+    tuples = attach_key(tuples, profiles, list(PROFILE_IDS), ["dnd_player_ID"], "left")
     f = with_roll_time(silver).filter(F.col("RollDT").isNotNull())
-    f = attribute_ids(f, attributes, {**profile_ids(), "dice_id": ("dice", F.col("Dice"))})
-    f = attach_key(f, profiles, list(PROFILE_IDS), ["dnd_player_ID"], "left")
+    f = attach_key(f, tuples, natural, ["dice_id", "dnd_player_ID"], "left")
     return f.select("RollDateTime", "SystemID", F.col("GameID").alias("Gameid"), "dice_id",
                     date_key("RollDT").alias("DateInt"), two_digit_hour("RollDT").alias("RollHour"),
                     F.col("Roll").alias("roll"), "dnd_player_ID")
