@@ -85,3 +85,14 @@ def test_job_matches_reference_sql(spark, sf0001, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql, ordered = JOBS[name]
     assert_same(job(spark, odd), odd, sql, ordered_by=ordered)
+
+
+def test_added_reports_match_reference_sql(spark, sf0001, odd):
+    from starforge.jobs import reports
+
+    for tables in (sf0001, odd):
+        assert_same(reports.critical_hits_by_die(spark, tables), tables, reports.CRITICAL_HITS_BY_DIE_SQL,
+                    ordered_by="critical_rate")
+        assert_same(reports.player_current_profile(spark, tables), tables, reports.PLAYER_CURRENT_PROFILE_SQL)
+        assert_same(reports.daily_roll_summary(spark, tables), tables, reports.DAILY_ROLL_SUMMARY_SQL,
+                    ordered_by="DateID")
