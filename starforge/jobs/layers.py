@@ -114,20 +114,10 @@ def load_bronze_by_content(spark: SparkSession, tables_dir: str, user: str = DEF
     """Bronze keyed on the whole record: changed events become new rows, repeats refresh their stamps."""
     work = new_work_dir(spark, "bronze-by-content")
     path = f"{work}/bronze"
-    target = layers.with_partition(layers.bronze_by_content(
-        source_table(spark, tables_dir, "bronze_rolls"), source_table(spark, tables_dir, "roll_landing").where(
-            F.lit(False)), user, load_time(at)))
-    write_table(target, path, "overwrite", [layers.PARTITION])
+    write_table(layers.with_partition(layers.content_rows(source_table(spark, tables_dir, "bronze_rolls"))), path,
+                "overwrite", [layers.PARTITION])
     landed = layers.with_partition(source_table(spark, tables_dir, "roll_landing").select(*LANDING_COLUMNS))
-
-    def merge(t: DataFrame, s: DataFrame) -> DataFrame:
-        stamps = t.select(*LANDING_COLUMNS, "LoadingUser", "LoadDate")
-        out = layers.bronze_by_content(
-            stamps.withColumnRenamed("LoadingUser", "_LoadUser").withColumnRenamed("LoadDate", "_LoadTimestamp"),
-            s, user, load_time(at))
-        return layers.with_partition(out)
-
-    merge_partitions(spark, path, landed, layers.PARTITION, merge)
+    layers.load_bronze_by_content(spark, path, landed, user, load_time(at))
     return layers.read_layer(spark, path, [*LANDING_COLUMNS, "LoadingUser", "LoadDate"])
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs.common import load_time, source_table
+from starforge.operators.joins import attach_key
 from starforge.plans import gold, layers
-from starforge.plans.rolls import IDENTITY
+from starforge.plans.rolls import IDENTITY, valid_rolls
 from starforge.session import new_work_dir
 from starforge.sources.tables import append_missing, log_stage, read_table, replace_table, table_exists
 from starforge.sources.tables import write_table
@@ -20,10 +21,6 @@ from starforge.sources.tables import write_table
 FACT_PARTITION = "DateID"
 
 
-def _store_dimension(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    return replace_table(spark, df, path)
-
-
 def merge_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
     """Insert-only merge of fact rows on event identity into a date-partitioned fact table (appends only)."""
     append_missing(spark, path, fact, IDENTITY, FACT_PARTITION)
@@ -35,17 +32,17 @@ def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None =
     work = work or new_work_dir(spark, "gold-star")
     log = f"{work}/run_log"
     t = load_time(at)
-    silver = gold.materialize(layers_valid(spark, tables_dir))
+    silver = gold.materialize(valid_rolls(source_table(spark, tables_dir, "roll_landing")))
     dims = f"{work}/dims"
-    characters = _store_dimension(spark, gold.dim_character(
+    characters = replace_table(spark, gold.dim_character(
         silver, source_table(spark, tables_dir, "character_dim"), t), f"{dims}/character")
-    users = _store_dimension(spark, gold.dim_user(silver, source_table(spark, tables_dir, "user_dim"), t),
+    users = replace_table(spark, gold.dim_user(silver, source_table(spark, tables_dir, "user_dim"), t),
                              f"{dims}/user")
-    classes = _store_dimension(spark, gold.dim_class(silver), f"{dims}/class")
-    dice = _store_dimension(spark, gold.dim_dice(silver), f"{dims}/dice")
-    _store_dimension(spark, gold.dim_game(silver), f"{dims}/game")
-    _store_dimension(spark, gold.dim_observed_dates(silver), f"{dims}/date")
-    _store_dimension(spark, gold.dim_time(silver), f"{dims}/time")
+    classes = replace_table(spark, gold.dim_class(silver), f"{dims}/class")
+    dice = replace_table(spark, gold.dim_dice(silver), f"{dims}/dice")
+    replace_table(spark, gold.dim_game(silver), f"{dims}/game")
+    replace_table(spark, gold.dim_observed_dates(silver), f"{dims}/date")
+    replace_table(spark, gold.dim_time(silver), f"{dims}/time")
     log_stage(spark, log, "dimensions", at)
     fact = gold.fact_by_lookup(silver, characters, users, classes, dice)
     out = merge_fact(spark, f"{work}/fact_rolls", fact)
@@ -53,12 +50,6 @@ def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None =
     return out
 
 
-def layers_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from starforge.plans.rolls import valid_rolls
-
-    return valid_rolls(source_table(spark, tables_dir, "roll_landing"))
-
-
 def run_end_to_end(spark: SparkSession, tables_dir: str, user: str, at: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "end-to-end")
     log = f"{work}/run_log"
@@ -77,7 +68,7 @@ def run_end_to_end(spark: SparkSession, tables_dir: str, user: str, at: str, wor
         spark, tables_dir, "character_dim")
     characters = replace_table(spark, gold.dim_character(silver, existing, t), dim_path)
     log_stage(spark, log, "character", at)
-    fact = gold.attach_key(silver, characters, ["Class", "Race"], ["CharacterID"], "left").select(
+    fact = attach_key(silver, characters, ["Class", "Race"], ["CharacterID"], "left").select(
         *IDENTITY, "CharacterID", "Roll", layers.partition_value("RollDateTime").alias(layers.PARTITION))
     fact_path = f"{work}/fact"
     append_missing(spark, fact_path, fact, IDENTITY, layers.PARTITION)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from starforge.functions.times import date_key, time_of_day, two_digit_hour, two_digit_minute
 from starforge.operators.dimensions import DimensionSpec, load_dimension
-from starforge.operators.history import scd2
+from starforge.operators.history import reload_history, scd2
 from starforge.operators.joins import attach_key, join_on, lookup
 from starforge.operators.keys import assign_dense_keys
 from starforge.plans.rolls import IDENTITY, family_name, first_name, with_roll_time
+from starforge.session import checkpoint_root
 
 CHARACTER = DimensionSpec(("Class", "Race"), "CharacterID")
 CLASS = DimensionSpec(("ClassName",), "ClassID")
@@ -35,9 +36,7 @@ def stamps(at: Column) -> dict[str, Column]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a DataFrame read by several later steps, so it is computed once."""
-    from starforge.session import checkpoint_root
-
+    """Checkpoint a DataFrame read by several later steps, so it is computed once and its lineage is cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -177,9 +176,6 @@ def refresh_player_history(existing: DataFrame, silver: DataFrame, batch: DataFr
     a version that still starts at the same time keeps its key, new versions get
     keys above the existing maximum, and other players are untouched.
     """
-    from starforge.operators.history import reload_history
-    from starforge.operators.joins import join_on
-
     touched = batch.select("Name").distinct()
     affected = join_on(silver, touched, ["Name"], "left_semi")
     return reload_history(existing, player_history(affected, bucket), ["name"], "player_ID")

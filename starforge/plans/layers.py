@@ -72,12 +72,30 @@ def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return read_table(spark, path).select(*columns)
 
 
-def bronze_by_content(target: DataFrame, landed: DataFrame, user: str, at: Column) -> DataFrame:
-    """Whole-record keyed bronze: one row per distinct landing record, stamps refreshed on arrival."""
-    tgt = target.select(*LANDING_COLUMNS, F.col("_LoadUser").alias("LoadingUser"),
-                        F.col("_LoadTimestamp").alias("LoadDate"))
-    return merge_by_content(tgt, landed.select(*LANDING_COLUMNS), LANDING_COLUMNS,
-                            {"LoadingUser": F.lit(user), "LoadDate": at})
+CONTENT_STAMPS = ["LoadingUser", "LoadDate"]
+
+
+def content_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows in the content-keyed layout: the twelve landing columns and the two stamps."""
+    return bronze.select(*LANDING_COLUMNS, F.col("_LoadUser").alias("LoadingUser"),
+                         F.col("_LoadTimestamp").alias("LoadDate"))
+
+
+def merge_content(target: DataFrame, landed: DataFrame, user: str, at: Column) -> DataFrame:
+    """Whole-record keyed merge: one row per distinct landing record, stamps refreshed on arrival."""
+    return merge_by_content(target.select(*LANDING_COLUMNS, *CONTENT_STAMPS), landed.select(*LANDING_COLUMNS),
+                            LANDING_COLUMNS, {"LoadingUser": F.lit(user), "LoadDate": at})
+
+
+def bronze_by_content(bronze: DataFrame, landed: DataFrame, user: str, at: Column) -> DataFrame:
+    """The content-keyed bronze of an existing bronze table after loading ``landed``."""
+    return merge_content(content_rows(bronze), landed, user, at)
+
+
+def load_bronze_by_content(spark: SparkSession, path: str, landed: DataFrame, user: str, at: Column) -> None:
+    """Insert and update only, never delete: merge a landing batch into a stored content-keyed bronze."""
+    merge_partitions(spark, path, with_partition(landed.select(*LANDING_COLUMNS)), PARTITION,
+                     lambda t, s: with_partition(merge_content(t, s, user, at)))
 
 
 def silver_source(bronze: DataFrame) -> DataFrame:
