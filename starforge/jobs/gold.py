@@ -15,6 +15,8 @@ from starforge.operators.dimensions import members, new_members
 from starforge.operators.keys import assign_sparse_keys, max_key
 from starforge.plans import gold
 from starforge.plans.rolls import IDENTITY, valid_rolls
+from starforge.session import new_work_dir
+from starforge.sources.tables import append_missing, read_table, replace_table
 
 
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,10 +64,15 @@ DIM_GAME_SQL = with_ctes(LATEST_LANDING_CTE, "g AS (SELECT GameID AS Game, Syste
                          body=_dense_sql("Game, SystemID", "GameID", "g"))
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a fresh folder and return the stored table."""
+    return replace_table(spark, df, f"{new_work_dir(spark, name)}/{name}")
+
+
 def dim_user(spark: SparkSession, tables_dir: str, at: str = DEFAULT_LOAD_TIME) -> DataFrame:
-    """The user dimension extended with unseen names, keys above its maximum."""
+    """The user dimension extended with unseen names, keys above its maximum; written as a table."""
     existing = source_table(spark, tables_dir, "user_dim")
-    return gold.dim_user(silver_rows(spark, tables_dir), existing, load_time(at))
+    return _stored(spark, gold.dim_user(silver_rows(spark, tables_dir), existing, load_time(at)), "user_dim")
 
 
 _EXTENDED_USER_SQL = """
@@ -96,7 +103,8 @@ characters AS (
 def load_dimension_incremental(spark: SparkSession, tables_dir: str, at: str = DEFAULT_LOAD_TIME) -> DataFrame:
     """The character dimension extended with unseen (Class, Race) members; old members never change."""
     existing = source_table(spark, tables_dir, "character_dim")
-    return gold.dim_character(silver_rows(spark, tables_dir), existing, load_time(at))
+    return _stored(spark, gold.dim_character(silver_rows(spark, tables_dir), existing, load_time(at)),
+                   "character_dim")
 
 
 LOAD_DIMENSION_INCREMENTAL_SQL = with_ctes(
@@ -241,7 +249,10 @@ def player_game_bridge(spark: SparkSession, tables_dir: str, at: str = DEFAULT_L
     """Bridge of users, games and locations with the user and game surrogates."""
     silver = silver_rows(spark, tables_dir)
     users = gold.dim_user(silver, source_table(spark, tables_dir, "user_dim"), load_time(at))
-    return gold.bridge(silver, users, gold.dim_game(silver))
+    path = f"{new_work_dir(spark, 'bridge')}/bridge"
+    bridge = gold.bridge(silver, users, gold.dim_game(silver))
+    append_missing(spark, path, bridge, ["UserID", "GameKey", "SystemID", "Location"])
+    return read_table(spark, path)
 
 
 PLAYER_GAME_BRIDGE_SQL = with_ctes(LATEST_LANDING_CTE, _EXTENDED_USER_SQL, f"""
@@ -261,8 +272,10 @@ def _lookup_fact(spark: SparkSession, tables_dir: str, at: str) -> DataFrame:
 
 
 def fact_rolls_by_lookup(spark: SparkSession, tables_dir: str, at: str = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Roll fact by key lookups; unmatched rows keep NULL keys."""
-    return _lookup_fact(spark, tables_dir, at)
+    """Roll fact by key lookups; unmatched rows keep NULL keys. Merged insert-only into a date-partitioned table."""
+    from starforge.jobs.star import merge_fact
+
+    return merge_fact(spark, f"{new_work_dir(spark, 'fact-lookup')}/fact", _lookup_fact(spark, tables_dir, at))
 
 
 _CLASS_DIM_SQL = "classes AS (" + _dense_sql("ClassName", "ClassID", "(SELECT Class AS ClassName FROM valid)") + ")"
@@ -287,8 +300,8 @@ def fact_rolls_by_join(spark: SparkSession, tables_dir: str, at: str = DEFAULT_L
     """Roll fact by inner joins to date, user, dice, character and game dimensions."""
     silver = silver_rows(spark, tables_dir)
     users = gold.dim_user(silver, source_table(spark, tables_dir, "user_dim"), load_time(at))
-    return gold.fact_by_join(silver, gold.dim_observed_dates(silver), users, gold.dim_dice(silver),
-                             gold.dim_character(silver), gold.dim_game(silver))
+    return _stored(spark, gold.fact_by_join(silver, gold.dim_observed_dates(silver), users, gold.dim_dice(silver),
+                                            gold.dim_character(silver), gold.dim_game(silver)), "fact_by_join")
 
 
 FACT_ROLLS_BY_JOIN_SQL = with_ctes(
@@ -327,7 +340,8 @@ JOIN games g ON g.GameID IS NOT DISTINCT FROM v.GameID AND g.SystemID IS NOT DIS
 def fact_rolls_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide roll fact: seven attribute keys, the player key, calendar key, hour and roll."""
     silver = silver_rows(spark, tables_dir)
-    return gold.fact_wide(silver, gold.materialize(gold.dim_attributes(silver)), gold.dim_player(silver))
+    return _stored(spark, gold.fact_wide(silver, gold.materialize(gold.dim_attributes(silver)),
+                                         gold.dim_player(silver)), "fact_wide")
 
 
 FACT_ROLLS_WIDE_SQL = with_ctes(

@@ -148,18 +148,25 @@ def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partitio
 
 
 def append_missing(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
-                   partition_col: str) -> None:
+                   partition_col: str | None = None) -> None:
     """Insert-only merge: append the source rows whose key the table lacks; stored rows are never rewritten.
 
     Only the keys of the partitions the source touches are read (partition
     pruning), new rows are found with an anti join on NULL-safe keys, and they
     are appended into their partitions. A rerun finds every key present and
-    writes nothing. ``partition_col`` must be a function of the key.
+    writes nothing. ``partition_col`` must be a function of the key; without
+    one the whole key set is read.
     """
     from starforge.operators.merge import new_rows
 
+    parts = [partition_col] if partition_col else None
     if not table_exists(spark, path):
-        write_table(_balanced(source, partition_col), path, "overwrite", [partition_col])
+        write_table(_balanced(source, partition_col), path, "overwrite", parts)
+        return
+    if partition_col is None:
+        stored = read_or_empty(spark, path, source.schema)
+        fresh = new_rows(stored.select(*keys), source, keys).select(*stored.columns)
+        write_table(fresh, path, "append")
         return
     values = [r[0] for r in source.select(partition_col).distinct().collect()]
     if not values:
@@ -172,9 +179,9 @@ def append_missing(spark: SparkSession, path: str, source: DataFrame, keys: Sequ
     write_table(_balanced(fresh, partition_col), path, "append", [partition_col])
 
 
-def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
+def _balanced(df: DataFrame, partition_col: str | None) -> DataFrame:
     """Group rows by output partition before writing, letting AQE split large ones and merge small ones."""
-    return df.hint("rebalance", partition_col)
+    return df.hint("rebalance", partition_col) if partition_col else df
 
 
 def _drop_partition(spark: SparkSession, path: str, col: str, value) -> None:
