@@ -18,11 +18,13 @@ from starforge.operators.joins import attach_key, combine, drop_members, join_on
 from starforge.operators.keys import assign_dense_keys, assign_sparse_keys, max_key
 from starforge.operators.merge import (
     all_equal,
+    apply_actions,
     classify_actions,
     delete_rows,
     insert_missing,
     merge_by_content,
     source_col,
+    tag_actions,
     truncate,
     update_rows,
     upsert,
@@ -31,7 +33,7 @@ from starforge.operators.merge import (
 from starforge.operators.quality import drop_marked, flag_rejects, keep_matching, keep_valid, mark_invalid
 
 __all__ = [
-    "CALENDAR_COLUMNS", "DimensionSpec", "derive", "last_rows", "map_columns", "preview", "with_audit", "all_equal", "assign_dense_keys", "assign_sparse_keys",
+    "CALENDAR_COLUMNS", "DimensionSpec", "apply_actions", "tag_actions", "derive", "last_rows", "map_columns", "preview", "with_audit", "all_equal", "assign_dense_keys", "assign_sparse_keys",
     "attach_key", "calendar_columns", "classify_actions", "combine", "count_rows", "delete_rows",
     "dim_calendar", "distinct_rows", "drop_marked", "drop_members", "flag_rejects", "group_counts",
     "insert_missing", "join_on", "keep_matching", "keep_members", "keep_valid", "latest_per_key",

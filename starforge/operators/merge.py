@@ -155,6 +155,35 @@ def classify_actions(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return known.unionByName(new.select(*keys, F.lit("insert").alias(action)))
 
 
+def tag_actions(df: DataFrame, insert_if: Column, update_if: Column, action: str = "action") -> DataFrame:
+    """Label each row ``insert`` or ``update`` by predicate (insert wins); other rows get NULL."""
+    return df.withColumn(action, F.when(F.coalesce(insert_if, F.lit(False)), F.lit("insert"))
+                         .when(F.coalesce(update_if, F.lit(False)), F.lit("update")))
+
+
+def apply_actions(target: DataFrame, tagged: DataFrame, keys: Sequence[str], allow: Sequence[str] = ("insert", "update"),
+                  action: str = "action") -> DataFrame:
+    """Keyed sink: apply only the permitted actions of tagged rows; deletes and upserts are never applied.
+
+    ``insert`` rows are added when their key is new; ``update`` rows replace the
+    target rows of their key (one tagged row per key). Rows with another or no
+    action, or an action not in ``allow``, change nothing.
+    """
+    cols = list(target.columns)
+    out = target
+    if "update" in allow:
+        updates = tagged.filter(F.col(action) == "update").select(*cols)
+        src, enc = _encoded_keys(updates, keys)
+        tgt, _ = _encoded_keys(target, keys)
+        matched = tgt.join(_source_side(src, enc), list(enc), "left")
+        hit = F.col("__in_s").isNotNull()
+        out = matched.select(*[F.when(hit, source_col(c)).otherwise(F.col(c)).alias(c) for c in cols])
+    if "insert" in allow:
+        inserts = tagged.filter(F.col(action) == "insert").select(*cols)
+        out = out.unionByName(new_rows(target, inserts, keys))
+    return out
+
+
 def merge_by_content(target: DataFrame, source: DataFrame, keys: Sequence[str],
                      stamps: Mapping[str, Column]) -> DataFrame:
     """Whole-row keyed load: one row per distinct key over target and source.

@@ -115,7 +115,8 @@ def truncate_table(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partition_col: str,
                      merge: Callable[[DataFrame, DataFrame], DataFrame],
-                     touched: DataFrame | None = None, may_empty: bool = False) -> None:
+                     touched: DataFrame | None = None, may_empty: bool = False,
+                     initial: bool | None = None) -> None:
     """Apply ``merge(target_slice, source)`` to the partitions ``source`` touches.
 
     Only those partitions are read and rewritten: their distinct values (a list
@@ -124,10 +125,20 @@ def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partitio
     files and swaps the partitions at commit, so a failed write leaves the table
     as it was. ``merge`` must never move a row to another partition. With
     ``may_empty`` (deletes), partitions left without rows are removed.
+    ``initial`` forces the first-load path (True: the table is created from the
+    source alone, replacing anything there) or the merge path (False: the table
+    must exist); by default the table's existence decides.
     """
-    if not table_exists(spark, path):
-        write_table(_balanced(merge(source.where(F.lit(False)), source), partition_col), path, "overwrite",
-                    [partition_col])
+    first = not table_exists(spark, path) if initial is None else initial
+    if not first and not table_exists(spark, path):
+        raise FileNotFoundError(f"no table at {path} to merge into")
+    if first:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        try:
+            write_table(_balanced(merge(source.where(F.lit(False)), source), partition_col), path, "overwrite",
+                        [partition_col])
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         return
     values = [r[0] for r in (touched if touched is not None else source.select(partition_col).distinct()).collect()]
     if not values:

@@ -201,3 +201,18 @@ def test_column_helpers_and_row_windows(spark):
     assert stamped["_LoadUser"] == "me" and str(stamped["d"]) == "2025-07-01"
     assert [r.a for r in last_rows(df, 2, ["a"]).collect()] == [3, 2]
     assert [r.a for r in preview(df, 2, [F.col("a").asc()]).collect()] == [1, 2]
+
+
+def test_tag_and_apply_permitted_actions_only(spark):
+    from starforge.operators import apply_actions, tag_actions
+
+    target = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v bigint")
+    batch = spark.createDataFrame([("a", 2, True), ("c", 3, False), (None, 9, True), ("b", 7, None)],
+                                  "k string, v bigint, known boolean")
+    tagged = tag_actions(batch, ~F.col("known"), F.col("known"))
+    assert {r.k: r.action for r in tagged.collect()} == {"a": "update", "c": "insert", None: "update", "b": None}
+    both = sorted((r.k or "", r.v) for r in apply_actions(target, tagged.drop("known"), ["k"]).collect())
+    assert both == [("", 9), ("a", 2), ("b", 1), ("c", 3)]
+    only_insert = sorted((r.k or "", r.v) for r in apply_actions(target, tagged.drop("known"), ["k"],
+                                                                  allow=("insert",)).collect())
+    assert only_insert == [("", 1), ("a", 1), ("b", 1), ("c", 3)]

@@ -55,3 +55,16 @@ def test_external_table_and_layers(spark):
     assert "raw_rolls_test" in list_tables(spark, "bronze_layer_test")
     assert spark.sql("SELECT Roll FROM raw_rolls_test").first()["Roll"] == 3
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_initial_flag_replaces_and_merge_flag_needs_a_table(spark):
+    import pytest
+
+    path = tempfile.mkdtemp(prefix="tbl-") + "/t"
+    df = spark.createDataFrame([(i, i % 3) for i in range(9)], "id bigint, d int")
+    write_table(df, path, "overwrite", ["d"])
+    first = spark.createDataFrame([(100, 1)], "id bigint, d int")
+    merge_partitions(spark, path, first, "d", lambda t, s: insert_missing(t, s, ["id"]), initial=True)
+    assert [r.id for r in read_table(spark, path).collect()] == [100]
+    with pytest.raises(FileNotFoundError):
+        merge_partitions(spark, path + "_none", first, "d", lambda t, s: t, initial=False)
