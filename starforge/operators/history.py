@@ -19,12 +19,12 @@ def _changed(cur: Sequence[str], prev: Sequence[str]) -> F.Column:
 
 
 def version_starts(observations: DataFrame, entity: Sequence[str], tracked: Sequence[str], ts: str,
-                   bucket: str = "hour") -> DataFrame:
+                   bucket: str = "minute") -> DataFrame:
     """The observations that open a version: each maximal run of equal tracked values.
 
     Observations of an entity are ordered by ``ts`` and then the tracked values.
     The runs are found in two passes so no entity's whole history is ever sorted
-    in one task: first within (entity, time bucket), which keeps only the rows
+    in one task: first within (entity, time bucket; a minute by default), which keeps only the rows
     that change the value inside the bucket; then across the remaining rows of
     an entity, whose number is bounded by buckets plus changes, not by volume.
     Returning to an earlier value opens a new version.
@@ -52,7 +52,7 @@ def version_starts(observations: DataFrame, entity: Sequence[str], tracked: Sequ
 
 def scd2(observations: DataFrame, entity: Sequence[str], tracked: Sequence[str], ts: str,
          key: str, from_col: str = "FromDate", to_col: str = "ToDate",
-         current_col: str = "IsCurrent", bucket: str = "hour") -> DataFrame:
+         current_col: str = "IsCurrent", bucket: str = "minute") -> DataFrame:
     """History from scratch: one row per version with a half-open range.
 
     ``to_col`` is the next version's start (NULL on the last version) and

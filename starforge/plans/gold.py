@@ -160,7 +160,7 @@ def dim_time(events: DataFrame) -> DataFrame:
     return load_dimension(pairs, TIME).select("time_ID", "Time_Hour", "Time_min")
 
 
-def player_history(silver: DataFrame, bucket: str = "hour") -> DataFrame:
+def player_history(silver: DataFrame, bucket: str = "minute") -> DataFrame:
     """Type-2 history of each player's race and class."""
     obs = with_roll_time(silver).select(F.col("Name").alias("name"), F.col("Race").alias("race"),
                                         F.col("Class").alias("class"), "RollDT")
@@ -169,7 +169,7 @@ def player_history(silver: DataFrame, bucket: str = "hour") -> DataFrame:
 
 
 def refresh_player_history(existing: DataFrame, silver: DataFrame, batch: DataFrame,
-                           bucket: str = "hour") -> DataFrame:
+                           bucket: str = "minute") -> DataFrame:
     """Reopen the history of every player in ``batch`` (late rows included) and keep surviving keys.
 
     The affected players' histories are recomputed from all their silver rows;
