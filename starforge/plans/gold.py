@@ -81,19 +81,31 @@ def attribute_values(silver: DataFrame) -> DataFrame:
     return stacked
 
 
-def dim_attributes(silver: DataFrame) -> DataFrame:
+def dim_attributes(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Seven one-column dimensions in one table: (attribute, value, attr_id).
 
-    All members are numbered in one distributed pass ordered by attribute, then
-    number (for dice), then text; each attribute's keys then restart at 1 by
-    subtracting that attribute's first key (one row per attribute).
+    All new members are numbered in one distributed pass ordered by attribute,
+    then number (for dice), then text; each attribute's keys then continue from
+    that attribute's existing maximum (or start at 1) by shifting with one row
+    per attribute. Members already in ``existing`` (NULL matching NULL) keep
+    their keys, so a rerun adds nothing, not even a second NULL member.
     """
     members = attribute_values(silver).distinct()
+    if existing is not None:
+        members = join_on(members, existing.select("attribute", "value"), ["attribute", "value"], "left_anti")
     order = [F.col("attribute").asc(), F.col("number").asc_nulls_first(), F.col("value").asc_nulls_first()]
     keyed = assign_dense_keys(members, order, "_k")
     firsts = keyed.groupBy("attribute").agg(F.min("_k").alias("_first"))
+    if existing is not None:
+        tops = existing.groupBy("attribute").agg(F.max("attr_id").alias("_top"))
+        firsts = firsts.join(tops, "attribute", "left")
+    else:
+        firsts = firsts.withColumn("_top", F.lit(0))
+    # one row per attribute (seven), so the broadcast is bounded
     out = keyed.join(F.broadcast(firsts), "attribute")
-    return out.select("attribute", "value", (F.col("_k") - F.col("_first") + 1).cast("int").alias("attr_id"))
+    shift = F.coalesce(F.col("_top"), F.lit(0))
+    fresh = out.select("attribute", "value", (F.col("_k") - F.col("_first") + 1 + shift).cast("int").alias("attr_id"))
+    return fresh if existing is None else existing.select("attribute", "value", "attr_id").unionByName(fresh)
 
 
 def attribute_ids(df: DataFrame, attributes: DataFrame, mapping: dict[str, Column]) -> DataFrame:

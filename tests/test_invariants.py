@@ -147,3 +147,21 @@ def test_bounded_dedupe_state_gives_the_same_total(spark, sf0001):
     sm.total_to_table(sm.subscribe(spark, "parquet", inbox, {"maxFilesPerTrigger": "1"}), f"{work}/t",
                       f"{work}/checkpoint", dedupe_within="3650 days")
     assert_same(spark.read.parquet(f"{work}/t"), sf0001, streams.RUNNING_COUNT_TOTAL_SQL)
+
+
+def test_attribute_dimensions_rerun_adds_nothing(spark, sf0001):
+    silver = valid_rolls(source_table(spark, sf0001, "roll_landing"))
+    early = silver.filter(F.col("RollDateTime") < "2025-06-15")
+    first = gold.materialize(gold.dim_attributes(early))
+    full = gold.materialize(gold.dim_attributes(silver, first))
+    again = gold.dim_attributes(silver, full)
+    assert again.count() == full.count()
+    nulls = full.filter(F.col("value").isNull()).groupBy("attribute").count().filter("count > 1")
+    assert nulls.count() == 0
+    old = {(r.attribute, r.value): r.attr_id for r in first.collect()}
+    new = {(r.attribute, r.value): r.attr_id for r in full.collect()}
+    assert all(new[k] == v for k, v in old.items())
+    per_attribute = full.groupBy("attribute").agg(F.count("*").alias("n"), F.max("attr_id").alias("m"))
+    assert per_attribute.filter("n != m").count() == 0
+    scratch = {(r.attribute, r.value) for r in gold.dim_attributes(silver).collect()}
+    assert set(new) == scratch
