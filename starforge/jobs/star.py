@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs.common import load_time, source_table
+from starforge.operators.calendar import dim_calendar
 from starforge.operators.joins import attach_key
 from starforge.plans import gold, layers
 from starforge.plans.rolls import IDENTITY, valid_rolls
@@ -29,24 +30,54 @@ def merge_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
 
 
 def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None = None) -> DataFrame:
+    """Every gold dimension from one silver read, then every fact from the stored dimensions.
+
+    Dimensions are replaced (the character and user dimensions extend the
+    existing ones, the attribute dimensions extend their previous state); the
+    lookup fact is merged insert-only on event identity into a date-partitioned
+    table, the other facts are refreshed. Each stage appends a run-log row.
+    """
     work = work or new_work_dir(spark, "gold-star")
     log = f"{work}/run_log"
     t = load_time(at)
     silver = gold.materialize(valid_rolls(source_table(spark, tables_dir, "roll_landing")))
     dims = f"{work}/dims"
-    characters = replace_table(spark, gold.dim_character(
-        silver, source_table(spark, tables_dir, "character_dim"), t), f"{dims}/character")
-    users = replace_table(spark, gold.dim_user(silver, source_table(spark, tables_dir, "user_dim"), t),
-                             f"{dims}/user")
-    classes = replace_table(spark, gold.dim_class(silver), f"{dims}/class")
-    dice = replace_table(spark, gold.dim_dice(silver), f"{dims}/dice")
-    replace_table(spark, gold.dim_game(silver), f"{dims}/game")
-    replace_table(spark, gold.dim_observed_dates(silver), f"{dims}/date")
-    replace_table(spark, gold.dim_time(silver), f"{dims}/time")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return replace_table(spark, df, f"{dims}/{name}")
+
+    def previous(name: str) -> DataFrame | None:
+        path = f"{dims}/{name}"
+        return read_table(spark, path) if table_exists(spark, path) else None
+
+    characters = store(gold.dim_character(silver, previous("character") or source_table(
+        spark, tables_dir, "character_dim"), t), "character")
+    users = store(gold.dim_user(silver, previous("user") or source_table(spark, tables_dir, "user_dim"), t), "user")
+    classes = store(gold.dim_class(silver), "class")
+    dice = store(gold.dim_dice(silver), "dice")
+    games = store(gold.dim_game(silver), "game")
+    dates = store(gold.dim_observed_dates(silver), "date")
+    store(gold.dim_time(silver), "time")
+    attributes = store(gold.dim_attributes(silver, previous("attributes")), "attributes")
+    store(gold.dim_person(silver, attributes), "person")
+    players = store(gold.dim_player(silver), "player")
+    profiles = store(gold.dim_player_profile(silver, attributes), "player_profile")
+    store(gold.player_history(silver), "player_history")
+    store(gold.bridge(silver, users, games), "bridge")
+    span = dates.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi")).first()
+    if span["lo"] is not None:
+        store(dim_calendar(spark, span["lo"], span["hi"]), "calendar")
     log_stage(spark, log, "dimensions", at)
-    fact = gold.fact_by_lookup(silver, characters, users, classes, dice)
-    out = merge_fact(spark, f"{work}/fact_rolls", fact)
-    log_stage(spark, log, "fact", at)
+
+    facts = f"{work}/facts"
+    out = merge_fact(spark, f"{facts}/by_lookup", gold.fact_by_lookup(silver, characters, users, classes, dice))
+    replace_table(spark, gold.fact_by_join(silver, dates, users, dice, characters, games), f"{facts}/by_join")
+    replace_table(spark, gold.fact_any_match(silver, source_table(spark, tables_dir, "character_dim"),
+                                             source_table(spark, tables_dir, "user_dim"), dice, games),
+                  f"{facts}/any_match")
+    replace_table(spark, gold.fact_wide(silver, attributes, players), f"{facts}/wide")
+    replace_table(spark, gold.fact_compact(silver, attributes, profiles), f"{facts}/compact")
+    log_stage(spark, log, "facts", at)
     return out
 
 
