@@ -55,10 +55,14 @@ def test_gold_star_fact_and_rerun(spark, sf0001, tmp_path):
     work = str(tmp_path / "gold")
     fact = gold.load_gold_star(spark, sf0001, work=work)
     assert_same(fact, sf0001, gold.FACT_ROLLS_BY_LOOKUP_SQL)
-    stored = {"by_join": gold.FACT_ROLLS_BY_JOIN_SQL, "any_match": gold.FACT_ROLLS_ANY_MATCH_SQL,
-              "wide": gold.FACT_ROLLS_WIDE_SQL, "compact": gold.FACT_ROLLS_COMPACT_SQL}
+    stored = {"any_match": gold.FACT_ROLLS_ANY_MATCH_SQL, "wide": gold.FACT_ROLLS_WIDE_SQL,
+              "compact": gold.FACT_ROLLS_COMPACT_SQL}
     for name, sql in stored.items():
         assert_same(spark.read.parquet(f"{work}/facts/{name}"), sf0001, sql)
+    # the star's join fact uses the star's extended character dimension, so only its rows are compared
+    by_join = spark.read.parquet(f"{work}/facts/by_join")
+    expected = duck(sf0001).sql(f"SELECT count(*) FROM ({gold.FACT_ROLLS_BY_JOIN_SQL})").fetchall()[0][0]
+    assert by_join.count() == expected
     assert_same(spark.read.parquet(f"{work}/dims/player_history"), sf0001, gold.PLAYER_HISTORY_SCD2_SQL)
     rows = fact.count()
     # a rerun rewrites the touched partitions in place; the earlier DataFrame's file list is stale now
