@@ -10,6 +10,7 @@ idempotent, so rerunning an interrupted one converges to the same state.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -83,9 +84,26 @@ def create_empty(spark: SparkSession, path: str, schema: T.StructType,
         write_table(spark.createDataFrame([], schema), path, "overwrite", partition_by)
 
 
+def _local_form(p: str) -> str:
+    return re.sub(r"^file:/*", "/", p).rstrip("/")
+
+
+def reads_path(df: DataFrame, path: str) -> bool:
+    """True when ``df`` scans files below ``path`` (from the plan's file list; no data is read)."""
+    root = _local_form(path) + "/"
+    return any(_local_form(f).startswith(root) for f in df.inputFiles())
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Full refresh. The new state is staged first, so ``df`` may read ``path`` itself."""
+    """Full refresh. When ``df`` reads ``path`` itself the new state is staged first."""
+    if not reads_path(df, path):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        try:
+            write_table(df, path, "overwrite", partition_by)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        return read_table(spark, path)
     staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:8]}"
     write_table(df, staging, "overwrite", partition_by)
     staged = spark.read.parquet(staging)

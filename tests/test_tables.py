@@ -68,3 +68,13 @@ def test_initial_flag_replaces_and_merge_flag_needs_a_table(spark):
     assert [r.id for r in read_table(spark, path).collect()] == [100]
     with pytest.raises(FileNotFoundError):
         merge_partitions(spark, path + "_none", first, "d", lambda t, s: t, initial=False)
+
+
+def test_replace_detects_self_reads(spark):
+    from starforge.sources.tables import reads_path
+
+    path = tempfile.mkdtemp(prefix="tbl-") + "/t"
+    write_table(spark.createDataFrame([(1,)], "id bigint"), path)
+    assert reads_path(read_table(spark, path), path)
+    assert not reads_path(read_table(spark, path), path + "x")
+    assert not reads_path(spark.range(3), path)
