@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
-_ID_BITS = 33
-
 
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row with the number of rows."""

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starforge.operators.joins import join_on
 from starforge.operators.keys import assign_dense_keys, max_key

@@ -26,10 +26,6 @@ USER = DimensionSpec(("Name",), "UserID")
 PLAYER = DimensionSpec(("gameid", "name", "race", "class"), "player_ID", key_type="int")
 TIME = DimensionSpec(("Time_Hour", "Time_min"), "time_ID", key_type="int")
 
-# The one-column attribute dimensions: attribute name and the silver expression it takes.
-ATTRIBUTES = ["name", "first_name", "family_name", "race", "location", "class", "dice"]
-
-
 def stamps(at: Column) -> dict[str, Column]:
     """Load date and load time stamped on new dimension members."""
     return {"Current_Date": F.to_date(at), "LoadDate": at}
