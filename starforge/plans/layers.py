@@ -21,6 +21,8 @@ from starforge.sources.landing import LANDING_COLUMNS
 from starforge.sources.tables import append_missing, merge_partitions, partition_value, read_table
 
 PARTITION = "_event_date"
+# Event tables are partitioned by day; "hour" suits tables whose daily partitions grow very large.
+PARTITION_GRANULARITY = "day"
 AUDIT = ["_MetaData", "_LoadUser", "_LoadTimestamp"]
 BRONZE_COLUMNS = [*LANDING_COLUMNS, *AUDIT, "_RowHash"]
 SILVER_COLUMNS = [*EVENT_COLUMNS, "RowHash"]
@@ -37,7 +39,8 @@ def file_metadata(path: str = "source_file", modified: str = "file_modification_
 
 
 def with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, partition_value("RollDateTime"))
+    """Add the partition column of event tables, derived from the event identity's time text."""
+    return df.withColumn(PARTITION, partition_value("RollDateTime", PARTITION_GRANULARITY))
 
 
 def bronze_source(landed: DataFrame, user: str, at: Column) -> DataFrame:

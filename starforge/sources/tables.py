@@ -230,11 +230,19 @@ def log_stage(spark: SparkSession, log_path: str, stage: str, at: str,
     row.write.mode("append").parquet(log_path)
 
 
-def partition_value(col: str | Column) -> Column:
-    """The date of an ISO event-time string, used to partition event tables.
+def partition_value(col: str | Column, granularity: str = "day") -> Column:
+    """The date (or date and hour) of an ISO event-time string, used to partition event tables.
 
     A pure function of the merge key, so a row never changes partition; NULL for
-    text that is not a date.
+    text that is not a date. ``"hour"`` gives ``yyyy-MM-ddTHH`` text and keeps
+    each partition, and so each merge rewrite, 24 times smaller on very large
+    tables.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(c, 1, 10).try_cast("date"))
+    day = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(c, 1, 10).try_cast("date"))
+    if granularity == "day":
+        return day
+    if granularity == "hour":
+        hour = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}"), F.substring(c, 12, 2))
+        return F.when(day.isNotNull(), F.concat(day.cast("string"), F.lit("T"), F.coalesce(hour, F.lit("xx"))))
+    raise ValueError(f"unknown granularity {granularity!r}")

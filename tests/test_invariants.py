@@ -165,3 +165,10 @@ def test_attribute_dimensions_rerun_adds_nothing(spark, sf0001):
     assert per_attribute.filter("n != m").count() == 0
     scratch = {(r.attribute, r.value) for r in gold.dim_attributes(silver).collect()}
     assert set(new) == scratch
+
+
+def test_bronze_load_with_hourly_partitions(spark, sf0001, monkeypatch):
+    from starforge.jobs.layers import LOAD_BRONZE_SQL, load_bronze
+
+    monkeypatch.setattr(layers, "PARTITION_GRANULARITY", "hour")
+    assert_same(load_bronze(spark, sf0001), sf0001, LOAD_BRONZE_SQL)

@@ -78,3 +78,13 @@ def test_replace_detects_self_reads(spark):
     assert reads_path(read_table(spark, path), path)
     assert not reads_path(read_table(spark, path), path + "x")
     assert not reads_path(spark.range(3), path)
+
+
+def test_partition_value_day_and_hour(spark):
+    from starforge.sources.tables import partition_value
+
+    df = spark.createDataFrame([("2025-06-03T23:59:57.1",), ("2025-06-31T01:00:00",), ("junk",), (None,),
+                                ("2025-06-03",)], "t string")
+    got = [tuple(r) for r in df.select(partition_value("t").cast("string"), partition_value("t", "hour")).collect()]
+    assert got == [("2025-06-03", "2025-06-03T23"), (None, None), (None, None), (None, None),
+                   ("2025-06-03", "2025-06-03Txx")]
