@@ -50,7 +50,7 @@ def test_external_table_and_layers(spark):
     folder = tempfile.mkdtemp(prefix="ext-")
     with open(os.path.join(folder, "a.json"), "w") as fh:
         fh.write(json.dumps({"Roll": 3}) + "\n")
-    init_layer(spark, "bronze_layer_test", reset=True)
+    init_layer(spark, "bronze_layer_test", location=tempfile.mkdtemp(prefix="layer-"), reset=True)
     register_external(spark, "raw_rolls_test", folder, "json", schema=None)
     assert "raw_rolls_test" in list_tables(spark, "bronze_layer_test")
     assert spark.sql("SELECT Roll FROM raw_rolls_test").first()["Roll"] == 3
