@@ -216,3 +216,15 @@ def test_tag_and_apply_permitted_actions_only(spark):
     only_insert = sorted((r.k or "", r.v) for r in apply_actions(target, tagged.drop("known"), ["k"],
                                                                   allow=("insert",)).collect())
     assert only_insert == [("", 1), ("a", 1), ("b", 1), ("c", 3)]
+
+
+def test_dense_keys_do_not_depend_on_partitioning(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["x", "y", None]), rnd.randint(0, 50)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "a string, b bigint").distinct()
+    runs = []
+    for parts in (1, 3, 11):
+        keyed = assign_dense_keys(df.repartition(parts + 2), ["a", "b"], "k", num_partitions=parts)
+        runs.append({(r.a, r.b): r.k for r in keyed.collect()})
+    assert runs[0] == runs[1] == runs[2]
+    assert sorted(runs[0].values()) == list(range(1, len(runs[0]) + 1))
