@@ -140,7 +140,7 @@ def replay_landing_batches(spark: SparkSession, tables_dir: str, user: str = DEF
     table, so a rerun after a failed batch resumes at that batch; each merge is
     idempotent, so a batch interrupted half-way is simply applied again.
     """
-    from starforge.sources.tables import table_exists
+    from starforge.sources.tables import done_marks, mark_done, table_exists
 
     work = work or new_work_dir(spark, "replay-landing")
     path = f"{work}/bronze"
@@ -150,15 +150,13 @@ def replay_landing_batches(spark: SparkSession, tables_dir: str, user: str = DEF
     landed = source_table(spark, tables_dir, "roll_landing")
     folder = F.regexp_extract("source_file", r"^landing/([^/]+)/", 1)
     batches = [r[0] for r in landed.select(folder.alias("b")).distinct().orderBy("b").collect()]
-    done = set()
-    if table_exists(spark, progress):
-        done = {r[0] for r in read_table(spark, progress).collect()}
+    done = done_marks(spark, progress)
     for b in batches:
         if b in done:
             continue
         batch = landed.filter(F.col("source_file").startswith(f"landing/{b}/"))
         layers.load_bronze(spark, path, batch, user, load_time(at))
-        spark.createDataFrame([(b,)], "batch string").coalesce(1).write.mode("append").parquet(progress)
+        mark_done(spark, progress, b)
     return layers.read_layer(spark, path, LANDING_COLUMNS)
 
 

@@ -39,6 +39,21 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def mark_done(spark: SparkSession, folder: str, name: str) -> None:
+    """Record a finished step as an empty marker file (no Spark job)."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/{name}.done")
+    fs.create(p, True).close()
+
+
+def done_marks(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the steps recorded by ``mark_done`` in ``folder``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return set()
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return {n[: -len(".done")] for n in names if n.endswith(".done")}
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored table: a Parquet folder by path, or a catalog table by name."""
     if "/" in path or ":" in path:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -47,9 +48,15 @@ def test_silver_load_is_idempotent_and_keeps_rows_later_zeroed(spark, sf0001):
 def test_replay_resumes_and_second_pass_changes_nothing(spark, sf0001):
     work = tempfile.mkdtemp(prefix="replay-")
     first = _rows(layer_jobs.replay_landing_batches(spark, sf0001, work=work))
-    spark.read.parquet(f"{work}/progress").limit(0).write.mode("overwrite").parquet(f"{work}/progress")
-    again = _rows(layer_jobs.replay_landing_batches(spark, sf0001, work=work))
-    assert again == first
+    done = sorted(os.listdir(f"{work}/progress"))
+    # forget the last three finished batches, as after a failure: the rerun resumes there
+    for name in [n for n in done if n.endswith(".done")][-3:]:
+        os.remove(f"{work}/progress/{name}")
+    assert _rows(layer_jobs.replay_landing_batches(spark, sf0001, work=work)) == first
+    # a full second pass over every batch changes nothing
+    for name in os.listdir(f"{work}/progress"):
+        os.remove(f"{work}/progress/{name}")
+    assert _rows(layer_jobs.replay_landing_batches(spark, sf0001, work=work)) == first
 
 
 def test_existing_dimension_keys_never_change(spark, sf0001):
