@@ -61,6 +61,31 @@ def attach_key(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str, s
     return join_on(df, dim.select(*[rc for _, rc in pairs], *key_cols), on, how, null_safe)
 
 
+def resolve_keys(df: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str] | Mapping[str, str], Sequence[str]]],
+                 on_missing: str = "keep", null_safe: bool = True) -> DataFrame:
+    """Star or snowflake key resolution: attach each ``(dimension, on, key columns)`` in turn.
+
+    Later entries may join on keys attached by earlier ones. ``on_missing``
+    decides what happens to a row whose member is absent: ``keep`` it with NULL
+    keys, ``drop`` it, or raise (``error``) after counting the rows left without
+    a key.
+    """
+    if on_missing not in ("keep", "drop", "error"):
+        raise ValueError(f"unknown on_missing {on_missing!r}")
+    how = "inner" if on_missing == "drop" else "left"
+    out = df
+    for dim, on, key_cols in dims:
+        out = attach_key(out, dim, on, key_cols, how, null_safe)
+    if on_missing == "error":
+        missing = None
+        for _, _, key_cols in dims:
+            for k in key_cols:
+                missing = F.col(k).isNull() if missing is None else missing | F.col(k).isNull()
+        if missing is not None and out.filter(missing).limit(1).count():
+            raise ValueError("rows without a matching dimension member")
+    return out
+
+
 def keep_members(df: DataFrame, col: str, members: DataFrame, member_col: str | None = None) -> DataFrame:
     """Rows whose ``col`` is in ``members`` (semi join); NULL never matches."""
     return join_on(df, members, {col: member_col or col}, "left_semi", null_safe=False)

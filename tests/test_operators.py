@@ -228,3 +228,20 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         runs.append({(r.a, r.b): r.k for r in keyed.collect()})
     assert runs[0] == runs[1] == runs[2]
     assert sorted(runs[0].values()) == list(range(1, len(runs[0]) + 1))
+
+
+def test_resolve_keys_policies_for_missing_members(spark):
+    import pytest
+
+    from starforge.operators import resolve_keys
+
+    # an invented one-word player has no family name, so the person dimension misses them
+    facts = spark.createDataFrame([("Ada", "Lee", 4), ("Bo", None, 2), ("Cy", "Zed", 1)], "first string, fam string, roll bigint")
+    firsts = spark.createDataFrame([("Ada", 1), ("Bo", 2), ("Cy", 3)], "first string, first_id bigint")
+    people = spark.createDataFrame([(1, "Lee", 10), (2, None, 20)], "first_id bigint, fam string, person_id bigint")
+    dims = [(firsts, ["first"], ["first_id"]), (people, ["first_id", "fam"], ["person_id"])]
+    kept = sorted((r.first, r.person_id) for r in resolve_keys(facts, dims).collect())
+    assert kept == [("Ada", 10), ("Bo", 20), ("Cy", None)]
+    assert sorted(r.first for r in resolve_keys(facts, dims, "drop").collect()) == ["Ada", "Bo"]
+    with pytest.raises(ValueError):
+        resolve_keys(facts, dims, "error")
