@@ -63,3 +63,39 @@ SELECT CAST(strftime(RollDT, '%Y%m%d') AS INTEGER) AS DateID, CAST(RollDT AS DAT
        count(DISTINCT Name)::BIGINT AS players, count(DISTINCT GameID)::BIGINT AS games,
        (sum(Roll)::DOUBLE / count(*))::DOUBLE AS avg_roll
 FROM t WHERE RollDT IS NOT NULL GROUP BY 1, 2 ORDER BY 1""")
+
+
+def dice_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per die size, how far the faces of valid in-range rolls are from uniform (Pearson chi-square).
+
+    With n in-range rolls on a d-sided die and o_f rolls of face f, the statistic
+    is sum over all d faces of (o_f - n/d)^2 / (n/d) = d * sum(o_f^2) / n - n, so
+    faces never rolled need no rows of their own. Rolls above the die size are
+    counted apart. Two aggregation levels, both partial on the map side.
+    """
+    silver = silver_rows(spark, tables_dir).filter(F.col("Dice").isNotNull() & (F.col("Dice") >= 1))
+    faces = silver.groupBy("Dice", "Roll").agg(F.count(F.lit(1)).alias("o"))
+    per_die = faces.groupBy("Dice").agg(
+        F.sum(F.when(F.col("Roll") <= F.col("Dice"), F.col("o")).otherwise(0)).alias("rolls"),
+        F.sum(F.when(F.col("Roll") > F.col("Dice"), F.col("o")).otherwise(0)).alias("over_size"),
+        F.count(F.when(F.col("Roll") <= F.col("Dice"), 1)).alias("faces_seen"),
+        F.sum(F.when(F.col("Roll") <= F.col("Dice"), F.col("o") * F.col("o")).otherwise(0)).alias("_s2"))
+    chi = F.when(F.col("rolls") > 0,
+                 F.col("Dice").cast("double") * F.col("_s2") / F.col("rolls") - F.col("rolls"))
+    return (per_die.select("Dice", F.col("rolls").cast("bigint"), F.col("over_size").cast("bigint"),
+                           F.col("faces_seen").cast("bigint"), chi.alias("chi_square"))
+            .orderBy(F.col("chi_square").desc_nulls_last(), "Dice"))
+
+
+DICE_FAIRNESS_SQL = with_ctes(LATEST_LANDING_CTE, """
+faces AS (SELECT Dice, Roll, count(*) AS o FROM valid WHERE Dice IS NOT NULL AND Dice >= 1 GROUP BY Dice, Roll),
+per_die AS (
+  SELECT Dice, sum(CASE WHEN Roll <= Dice THEN o ELSE 0 END) AS rolls,
+         sum(CASE WHEN Roll > Dice THEN o ELSE 0 END) AS over_size,
+         count(CASE WHEN Roll <= Dice THEN 1 END) AS faces_seen,
+         sum(CASE WHEN Roll <= Dice THEN o * o ELSE 0 END) AS s2
+  FROM faces GROUP BY Dice
+)""", body="""
+SELECT Dice, rolls::BIGINT AS rolls, over_size::BIGINT AS over_size, faces_seen::BIGINT AS faces_seen,
+       CASE WHEN rolls > 0 THEN (Dice::DOUBLE * s2 / rolls - rolls)::DOUBLE END AS chi_square
+FROM per_die ORDER BY chi_square DESC NULLS LAST, Dice""")

@@ -96,3 +96,4 @@ def test_added_reports_match_reference_sql(spark, sf0001, odd):
         assert_same(reports.player_current_profile(spark, tables), tables, reports.PLAYER_CURRENT_PROFILE_SQL)
         assert_same(reports.daily_roll_summary(spark, tables), tables, reports.DAILY_ROLL_SUMMARY_SQL,
                     ordered_by="DateID")
+        assert_same(reports.dice_fairness(spark, tables), tables, reports.DICE_FAIRNESS_SQL, ordered_by="Dice")

@@ -88,3 +88,19 @@ def test_late_rows_reopen_history_and_keep_keys(spark, sf0001):
     new = {(r.name, r.FromDate): r.player_ID for r in refreshed.collect()}
     assert all(new[k] == v for k, v in old.items() if k in new)
     assert len(set(new.values())) == len(new)
+
+
+def test_dice_fairness_equals_textbook_chi_square(spark, sf0001):
+    from collections import Counter
+
+    from starforge.jobs import reports
+
+    rows = valid_rolls(source_table(spark, sf0001, "roll_landing")).select("Dice", "Roll").collect()
+    got = {r.Dice: r for r in reports.dice_fairness(spark, sf0001).collect()}
+    for dice in {r.Dice for r in rows if r.Dice is not None and r.Dice >= 1}:
+        rolls = [r.Roll for r in rows if r.Dice == dice and r.Roll <= dice]
+        counts = Counter(rolls)
+        n = len(rolls)
+        chi = sum((counts.get(f, 0) - n / dice) ** 2 / (n / dice) for f in range(1, dice + 1)) if n else None
+        assert got[dice].rolls == n
+        assert (got[dice].chi_square is None and chi is None) or abs(got[dice].chi_square - chi) < 1e-6
