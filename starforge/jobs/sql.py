@@ -1,4 +1,4 @@
-"""Reference SQL shared by the jobs' checks: common table expressions in DuckDB SQL.
+"""Check SQL shared by the jobs' checks: common table expressions in DuckDB SQL.
 
 Each job module states, next to its job, the SQL that computes the same result
 over the source tables registered as views under their names; the tests run

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over the same tables."""
+"""Comparing Spark results with DuckDB check SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job with check SQL gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same
 from starforge.jobs import gold, landing, layers, messages, generic, streams
 
-# (job, reference SQL, column whose order the job must reproduce)
+# (job, check SQL, column whose order the job must reproduce)
 JOBS = {
     "roll_count": (messages.roll_count, messages.ROLL_COUNT_SQL, None),
     "player_activity": (messages.player_activity, messages.PLAYER_ACTIVITY_SQL, "rolls"),
@@ -76,18 +76,18 @@ ODD = ["average_roll_by_character", "roll_event_gaps", "latest_row_per_identity"
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf0001, name):
+def test_job_matches_check_sql(spark, sf0001, name):
     job, sql, ordered = JOBS[name]
     assert_same(job(spark, sf0001), sf0001, sql, ordered_by=ordered)
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_job_matches_check_sql_on_odd_rows(spark, odd, name):
     job, sql, ordered = JOBS[name]
     assert_same(job(spark, odd), odd, sql, ordered_by=ordered)
 
 
-def test_added_reports_match_reference_sql(spark, sf0001, odd):
+def test_added_reports_match_check_sql(spark, sf0001, odd):
     from starforge.jobs import reports
 
     for tables in (sf0001, odd):

@@ -1,4 +1,4 @@
-"""Jobs whose result is not fixed by reference SQL, checked by brute force, round trips and laws."""
+"""Jobs whose result is not fixed by check SQL, checked by brute force, round trips and laws."""
 
 from __future__ import annotations
 
