@@ -72,9 +72,9 @@ def previous_in_order(df: DataFrame, order_by: Sequence[str], value: str, prev:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = (df.repartitionByRange(n, *order)
+    spread = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = (spread
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     last_of_range = ranged.groupBy("_pid").agg(

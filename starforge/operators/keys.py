@@ -38,10 +38,13 @@ def assign_dense_keys(members: DataFrame, order_by: Sequence[str | Column], key:
     """
     spark = members.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
-    numbered = (members.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
+    # Without an explicit count AQE may merge adjacent small ranges, which keeps their order.
+    if num_partitions:
+        ranged = members.repartitionByRange(num_partitions, *order)
+    else:
+        ranged = members.repartitionByRange(*order)
+    numbered = (ranged.sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
     with_pos = (numbered
