@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starforge.llm import exact_dedup, id_files, mixing, packing, token_counts
+from starforge.llm import digests, exact_dedup, id_files, jaccard_join, language, mixing, packing, token_counts, weak_labels
 from starforge.llm.frames import documents
 from starforge.session import new_work_dir
 
@@ -44,3 +45,26 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id that has the same text."""
     return exact_dedup.duplicates(documents(spark, tables_dir))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the ids that are not held out."""
+    docs = documents(spark, tables_dir)
+    found = language.identify(docs, language.learn(docs))
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document and of an edited version, and their likeness."""
+    return digests.fingerprints(documents(spark, tables_dir))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 over four-word shingles."""
+    return jaccard_join.similar_groups(documents(spark, tables_dir), words=4, percent=85)
+
+
+def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document from a classifier that heuristic labellers taught."""
+    docs = documents(spark, tables_dir)
+    return weak_labels.rate(docs, weak_labels.learn(docs))
