@@ -23,7 +23,7 @@ from starforge.llm.components import connected
 from starforge.llm.frames import disclose, enclose, stored
 from starforge.llm.shingles import shingle_set
 
-GROUPS = 32  # coordinates of a point
+GROUPS = 256  # coordinates of a point
 LEAF = 32  # points in a box of the tree
 RARITY_SLOTS = 1 << 20
 BUCKET_ROWS = 4096  # rows that one search for candidates holds
@@ -110,34 +110,23 @@ def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_key``, a hash of the shingle set (NULL if empty), of every row."""
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
-            keys = [hashlib.blake2b(s, digest_size=16).hexdigest() if len(s) else None for s in sets]
-            yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.string())],
-                                  names=["doc_id", "n_shingles", "set_key"])
-
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_key string")
-
-
 def slot_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How often shingles fall into each of ``RARITY_SLOTS`` hashed slots, over all texts."""
     width = RARITY_SLOTS // 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(RARITY_SLOTS, np.int64)
+        seen = np.zeros(RARITY_SLOTS, np.uint32)
         for batch in batches:
             found = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
             if found:
-                seen += np.bincount((np.concatenate(found) % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
+                slots = np.concatenate(found) % np.uint64(RARITY_SLOTS)
+                seen += np.bincount(slots.astype(np.int64), minlength=RARITY_SLOTS).astype(np.uint32)
         yield pa.record_batch([pa.array(range(64), pa.int32()), pa.array([x.tobytes() for x in seen.reshape(64, width)])],
                               names=["block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, 1):
-            total = sum(_matrix(run.column(1), "i8"), np.zeros(width, np.int64))
+            total = sum(_matrix(run.column(1), "u4"), np.zeros(width, np.int64))
             yield pa.record_batch([run.column(0).chunk(0)[:1], pa.array([total.tobytes()])], names=["block", "counts"])
 
     rows = (docs.mapInArrow(count, "block int, counts binary").repartition("block").sortWithinPartitions("block")
@@ -148,46 +137,75 @@ def slot_counts(docs: DataFrame, words: int) -> np.ndarray:
     return counts.ravel()
 
 
-def candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Groups of documents that hold all links: ``node``, ``root``.
+def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """What is needed of every text to find candidates.
 
-    ``docs`` holds distinct ids and texts with distinct shingle sets.
+    ``doc_id``, ``n_shingles``, ``set_key`` (a hash of the shingle set, NULL if empty), ``rare`` (its rarest
+    shingles, of which every similar set has one among its own) and ``point`` (its count vector).
     """
     rarity = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, words))
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = rarity.value
-        for batch in batches:
-            ids, tokens, vectors = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = shingle_set(text, words)
-                if not len(found):
-                    continue
-                # A similar set holds at least `percent` of these shingles, so it has one of the others plus one.
-                prefix = len(found) + (-percent * len(found)) // 100 + 1
-                slots = (found % np.uint64(RARITY_SLOTS)).astype(np.int64)
-                tokens.append(found[np.lexsort((found, counts[slots]))[:prefix]].view(np.int64))
-                ids.append(np.full(len(tokens[-1]), doc_id))
-            yield pa.record_batch([pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (tokens, ids)],
-                                  names=["token", "doc_id"])
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rarest(found: np.ndarray) -> np.ndarray:
+        # A similar set holds at least `percent` of the shingles, so it has one of the others plus one.
+        prefix = len(found) + (-percent * len(found)) // 100 + 1
+        counts = rarity.value[(found % np.uint64(RARITY_SLOTS)).astype(np.int64)]
+        return found[np.argsort(counts, kind="stable")[:prefix]].view(np.int64)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = [count_vector(shingle_set(t, words)).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(points, pa.binary())], names=["doc_id", "point"])
+            sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
+            yield pa.record_batch([
+                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([rarest(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                pa.array([count_vector(s).tobytes() for s in sets], pa.binary()),
+            ], names=["doc_id", "n_shingles", "set_key", "rare", "point"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches, 1):
-            ids = run.column("doc_id").to_numpy()
-            points = np.stack(_matrix(run.column("point"), "u4"))
-            yield _edges([(int(ids[i]), int(ids[j])) for i, j in forest(points, np.arange(len(ids)), percent)])
+    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, rare array<long>, point binary")
 
-    shared = stored(docs.mapInArrow(rarest, "token long, doc_id long")
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Buckets, ids and points of the sorted rows, never cut within a bucket."""
+    kept: list[tuple] = []
+    for batch in batches:
+        rows = (batch.column(0).to_numpy(), batch.column(1).to_numpy(),
+                np.frombuffer(b"".join(batch.column(2).to_pylist()), "u4").reshape(-1, GROUPS))
+        kept.append(rows)
+        if len(rows[0]) and rows[0][-1] != kept[0][0][0]:
+            joined = [np.concatenate(x) for x in zip(*kept)]
+            cut = np.searchsorted(joined[0], joined[0][-1])
+            yield tuple(x[:cut] for x in joined)
+            kept = [tuple(x[cut:] for x in joined)]
+    if kept:
+        yield tuple(np.concatenate(x) for x in zip(*kept))
+
+
+def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
+    """Groups that hold all links between documents: ``node``, ``root``.
+
+    ``classes`` holds ``first_id``, ``rare`` and ``point`` of every distinct shingle set.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for buckets, ids, points in _whole_buckets(batches):
+            starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
+            sizes = np.diff(starts, append=len(buckets))
+            two = starts[sizes == 2]  # most buckets hold a single pair
+            shared, both = np.minimum(points[two], points[two + 1]).sum(1), (points[two].sum(1) + points[two + 1].sum(1))
+            two = two[shared.astype(np.int64) * (100 + percent) >= both.astype(np.int64) * percent]
+            pairs = list(zip(ids[two].tolist(), ids[two + 1].tolist()))
+            for at, n in zip(starts[sizes > 2], sizes[sizes > 2]):
+                own = ids[at:at + n]
+                pairs += [(int(own[i]), int(own[j])) for i, j in forest(points[at:at + n], np.arange(n), percent)]
+            yield _edges(pairs)
+
+    shared = stored(classes.select(F.explode("rare").alias("token"), F.col("first_id").alias("doc_id"))
                     .withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1"), "shared")
-    involved = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
-    points = stored(involved.select("doc_id", "text").mapInArrow(vectors, "doc_id long, point binary"), "points")
-    near = (shared.where(F.col("members") <= BUCKET_ROWS).join(points, "doc_id").select("token", "doc_id", "point")
-            .repartition("token").sortWithinPartitions("token").mapInArrow(search, "a long, b long"))
+    # Similar documents share many rare shingles; the same members are looked at once.
+    members = (shared.where(F.col("members") <= BUCKET_ROWS).groupBy("token")
+               .agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct())
+    near = (members.select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("first_id"))
+            .join(classes.select("first_id", "point"), "first_id").select("bucket", "first_id", "point")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a long, b long"))
     # The members of a larger bucket stay together unseen; the exact comparison splits them.
     crowded = shared.where(F.col("members") > BUCKET_ROWS)
     heads = crowded.groupBy("token").agg(F.min("doc_id").alias("b"))
@@ -209,8 +227,9 @@ def exact_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) ->
             sets = _matrix(run.column("shingles"), "u8")
 
             def linked(i: int, j: int) -> bool:
-                both = len(sets[i]) + len(sets[j])
-                shared = both - len(np.unique(np.concatenate([sets[i], sets[j]])))
+                small, large = sorted((sets[i], sets[j]), key=len)
+                both = len(small) + len(large)
+                shared = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
                 return 100 * shared >= percent * (both - shared)
 
             points = np.stack([count_vector(s) for s in sets])
@@ -266,13 +285,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     component; rows that repeat an id count as one document, linked by any of them.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stored(shingle_sets(docs, words), "sets")
+    sets = stored(sketches(docs, words, percent), "sketches")
     # One document stands for all that have the same set.
     classes = stored(sets.where("set_key is not null and doc_id is not null").groupBy("set_key")
-                     .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "classes")
-    distinct = docs.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    groups = stored(candidate_groups(distinct, words, percent), "groups")
-    roots = connected(exact_links(distinct, groups, words, percent))
+                     .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+                          F.first("rare").alias("rare"), F.first("point").alias("point")), "classes")
+    groups = stored(candidate_groups(classes, percent), "groups")
+    roots = connected(exact_links(docs, groups, words, percent))
     found = stored(classes.join(roots, F.col("first_id") == F.col("node"), "left").where("copies > 1 or root is not null")
                    .select("set_key", F.coalesce("root", "first_id").alias("root")), "found")
     return (sets.join(found, "set_key", "left")

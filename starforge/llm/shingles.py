@@ -27,9 +27,12 @@ def word_hashes(text: str) -> np.ndarray:
     if not len(starts):
         return np.empty(0, np.uint64)
     sizes = ends - starts
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    letters = _mixed(_BYTE[data[inside[1:-1]]] + _PLACE[place % len(_PLACE)] * (place // len(_PLACE) + 1).astype(np.uint64))
-    return _mixed(np.add.reduceat(letters, np.cumsum(sizes) - sizes) + sizes.astype(np.uint64))
+    firsts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+    letters = _BYTE[data[inside[1:-1]]]
+    if sizes.max() > len(_PLACE):  # beyond the table, each further stretch mixes the bytes anew
+        letters, place = _mixed(letters + (place // len(_PLACE)).astype(np.uint64)), place % len(_PLACE)
+    return _mixed(np.add.reduceat(letters * _PLACE[place], firsts) + sizes.astype(np.uint64))
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
