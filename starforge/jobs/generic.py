@@ -15,10 +15,10 @@ CUSTOMER = DimensionSpec(("c_custkey",), "customer_sk")
 PART = DimensionSpec(("p_partkey",), "part_sk")
 
 
-def customer_dimension(customers: DataFrame, nations: DataFrame) -> DataFrame:
-    """Customers with their nation's name and dense surrogates by customer key."""
+def customer_dimension(customers: DataFrame, nations: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Customers with their nation's name and dense surrogates by customer key; ``existing`` members keep theirs."""
     named = attach_key(customers, nations, {"c_nationkey": "n_nationkey"}, ["n_name"], "left", null_safe=False)
-    return load_dimension(named, CUSTOMER, attributes=["c_name", "c_mktsegment", "n_name"])
+    return load_dimension(named, CUSTOMER, existing, attributes=["c_name", "c_mktsegment", "n_name"])
 
 
 def customer_dimension_generic(spark: SparkSession, tables_dir: str) -> DataFrame:

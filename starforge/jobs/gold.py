@@ -238,9 +238,9 @@ starts AS (
   WHERE rn = 1 OR race IS DISTINCT FROM prace OR class IS DISTINCT FROM pclass
 ),
 versions AS (
-  SELECT *, lead(FromDate) OVER (PARTITION BY name ORDER BY FromDate) AS ToDate FROM starts
+  SELECT *, lead(FromDate) OVER (PARTITION BY name ORDER BY FromDate, race NULLS FIRST, class NULLS FIRST) AS ToDate FROM starts
 )""", body="""
-SELECT (row_number() OVER (ORDER BY name ASC NULLS FIRST, FromDate))::INTEGER AS player_ID, name, race, class,
+SELECT (row_number() OVER (ORDER BY name ASC NULLS FIRST, FromDate, race NULLS FIRST, class NULLS FIRST))::INTEGER AS player_ID, name, race, class,
        FromDate, ToDate, (CASE WHEN ToDate IS NULL THEN 1 ELSE 0 END)::INTEGER AS IsCurrent
 FROM versions""")
 

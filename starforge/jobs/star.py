@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from starforge.jobs.common import load_time, source_table
 from starforge.operators.calendar import dim_calendar
 from starforge.operators.joins import attach_key
+from starforge.operators.merge import upsert
 from starforge.plans import gold, layers
 from starforge.plans.rolls import IDENTITY, valid_rolls
 from starforge.session import new_work_dir
-from starforge.sources.tables import append_missing, log_stage, read_table, replace_table, table_exists
+from starforge.sources.tables import append_missing, log_stage, merge_partitions, read_table, replace_table, table_exists
 from starforge.sources.tables import write_table
 
 FACT_PARTITION = "DateID"
@@ -32,8 +33,8 @@ def merge_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
 def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None = None) -> DataFrame:
     """Every gold dimension from one silver read, then every fact from the stored dimensions.
 
-    Dimensions are replaced (the character and user dimensions extend the
-    existing ones, the attribute dimensions extend their previous state); the
+    Every keyed dimension and the history extend their stored state, so keys in
+    stored facts stay right; the
     lookup fact is merged insert-only on event identity into a date-partitioned
     table, the other facts are refreshed. Each stage appends a run-log row.
     """
@@ -53,16 +54,19 @@ def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None =
     characters = store(gold.dim_character(silver, previous("character") or source_table(
         spark, tables_dir, "character_dim"), t), "character")
     users = store(gold.dim_user(silver, previous("user") or source_table(spark, tables_dir, "user_dim"), t), "user")
-    classes = store(gold.dim_class(silver), "class")
-    dice = store(gold.dim_dice(silver), "dice")
-    games = store(gold.dim_game(silver), "game")
+    classes = store(gold.dim_class(silver, previous("class")), "class")
+    dice = store(gold.dim_dice(silver, existing=previous("dice")), "dice")
+    games = store(gold.dim_game(silver, previous("game")), "game")
     dates = store(gold.dim_observed_dates(silver), "date")
-    store(gold.dim_time(silver), "time")
+    store(gold.dim_time(silver, previous("time")), "time")
     attributes = store(gold.dim_attributes(silver, previous("attributes")), "attributes")
-    store(gold.dim_person(silver, attributes), "person")
-    players = store(gold.dim_player(silver), "player")
-    profiles = store(gold.dim_player_profile(silver, attributes), "player_profile")
-    store(gold.player_history(silver), "player_history")
+    store(gold.dim_person(silver, attributes, previous("person")), "person")
+    players = store(gold.dim_player(silver, previous("player")), "player")
+    profiles = store(gold.dim_player_profile(silver, attributes, previous("player_profile")), "player_profile")
+    history = previous("player_history")
+    everyone = silver if history is None else silver.select("Name").union(history.select("name"))
+    store(gold.player_history(silver) if history is None else gold.refresh_player_history(history, silver, everyone),
+          "player_history")
     store(gold.bridge(silver, users, games), "bridge")
     span = dates.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi")).first()
     if span["lo"] is not None:
@@ -102,7 +106,8 @@ def run_end_to_end(spark: SparkSession, tables_dir: str, user: str, at: str, wor
     fact = attach_key(silver, characters, ["Class", "Race"], ["CharacterID"], "left").select(
         *IDENTITY, "CharacterID", "Roll", layers.partition_value("RollDateTime").alias(layers.PARTITION))
     fact_path = f"{work}/fact"
-    append_missing(spark, fact_path, fact, IDENTITY, layers.PARTITION)
+    merge_partitions(spark, fact_path, fact, layers.PARTITION,
+                     lambda stored, rows: upsert(stored, rows, IDENTITY, ["CharacterID", "Roll"]))
     log_stage(spark, log, "fact", at)
     stored_fact = read_table(spark, fact_path)
     return gold.average_roll_report(stored_fact, read_table(spark, dim_path))

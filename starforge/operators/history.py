@@ -57,32 +57,32 @@ def scd2(observations: DataFrame, entity: Sequence[str], tracked: Sequence[str],
 
     ``to_col`` is the next version's start (NULL on the last version) and
     ``current_col`` is 1 on the last version of each entity. Keys are numbered
-    1, 2, ... by (entity, start).
+    1, 2, ... by (entity, start, tracked values).
     """
     starts = version_starts(observations.filter(F.col(ts).isNotNull()), entity, tracked, ts, bucket)
-    w = Window.partitionBy(*entity).orderBy(F.col(ts))
+    order = [from_col, *[F.col(c).asc_nulls_first() for c in tracked]]
     versions = (starts.withColumnRenamed(ts, from_col)
-                .withColumn(to_col, F.lead(from_col).over(w.orderBy(from_col)))
+                .withColumn(to_col, F.lead(from_col).over(Window.partitionBy(*entity).orderBy(*order)))
                 .withColumn(current_col, F.when(F.col(to_col).isNull(), 1).otherwise(0).cast("int")))
-    keyed = assign_dense_keys(versions, [*entity, from_col], key, key_type="int")
+    keyed = assign_dense_keys(versions, [*entity, from_col, *tracked], key, key_type="int")
     return keyed.select(key, *entity, *tracked, from_col, to_col, current_col)
 
 
-def reload_history(existing: DataFrame, recomputed: DataFrame, entity: Sequence[str], key: str,
-                   from_col: str = "FromDate") -> DataFrame:
-    """Replace the versions of recomputed entities, keeping keys of surviving versions.
+def reload_history(existing: DataFrame, recomputed: DataFrame, touched: DataFrame, entity: Sequence[str],
+                   tracked: Sequence[str], key: str, from_col: str = "FromDate") -> DataFrame:
+    """Replace the versions of the ``touched`` entities, keeping keys of surviving versions.
 
-    ``recomputed`` holds the full history of every entity that received new
-    (possibly late) observations. A version that still starts at the same time
-    keeps its key; new versions get keys above the existing maximum; entities not
-    in ``recomputed`` are untouched.
+    ``recomputed`` holds the full history of every touched entity that still has
+    one. A version that starts at the same time with the same tracked values
+    keeps its key; new versions get keys above the existing maximum; other
+    entities stay as they are.
     """
-    entity = list(entity)
-    untouched = join_on(existing, recomputed.select(*entity).distinct(), entity, "left_anti")
-    old_keys = existing.select(*entity, from_col, F.col(key).alias("_old_key"))
-    matched = join_on(recomputed.drop(key), old_keys, [*entity, from_col], "left")
+    version = [*entity, from_col, *tracked]
+    untouched = join_on(existing, touched.select(*entity).distinct(), list(entity), "left_anti")
+    old_keys = existing.select(*version, F.col(key).alias("_old_key"))
+    matched = join_on(recomputed.drop(key), old_keys, version, "left")
     kept = matched.filter(F.col("_old_key").isNotNull()).withColumnRenamed("_old_key", key)
     fresh = matched.filter(F.col("_old_key").isNull()).drop("_old_key")
-    fresh = assign_dense_keys(fresh, [*entity, from_col], key, base=max_key(existing, key),
+    fresh = assign_dense_keys(fresh, version, key, base=max_key(existing, key),
                               key_type=existing.schema[key].dataType.simpleString())
     return untouched.unionByName(kept.select(*existing.columns)).unionByName(fresh.select(*existing.columns))

@@ -30,6 +30,10 @@ def all_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return out
 
 
+# What stands in for a NULL key of these types; the flag beside it keeps NULL apart. Others take 0.
+_STAND_INS = {"string": "", "binary": "", "date": "1970-01-01", "timestamp": "1970-01-01", "timestamp_ntz": "1970-01-01"}
+
+
 def _encoded_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add NULL-free encodings of the keys, (coalesce(k, default), isnull(k)), for plain equi-joins.
 
@@ -40,7 +44,7 @@ def _encoded_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[s
     out = df
     for i, k in enumerate(keys):
         dtype = df.schema[k].dataType
-        default = F.lit("") if dtype.simpleString() == "string" else F.lit(0).cast(dtype)
+        default = F.lit(_STAND_INS.get(dtype.typeName(), 0)).cast(dtype)
         out = out.withColumn(f"__k{i}", F.coalesce(F.col(k), default)).withColumn(f"__n{i}", F.col(k).isNull())
         cols += [f"__k{i}", f"__n{i}"]
     return out, cols
@@ -58,9 +62,9 @@ def _reduced_source(source: DataFrame, keys: Sequence[str], version_order: Seque
     return latest_per_key(encoded, enc, list(version_order))
 
 
-def _distinct_target_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _target_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
     encoded, enc = _encoded_keys(target.select(*keys), keys)
-    return encoded.select(*enc).distinct()
+    return encoded.select(*enc)
 
 
 def _source_side(source: DataFrame, enc: Sequence[str]) -> DataFrame:
@@ -84,7 +88,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: S
 
     Plan: the source is reduced per key with map-side partial aggregation; target
     rows meet it in a LEFT join (AQE can split a key that holds a large share of
-    the target), and new keys come from an anti join against the distinct
+    the target), and new keys come from an anti join against the
     target keys. No full outer join, no window over a key group.
     """
     cols = list(target.columns)
@@ -95,7 +99,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: S
     same = all_equal([F.col(c) for c in compare], [source_col(c) for c in compare])
     take_source = F.col("__in_s").isNotNull() & ~same
     kept = matched.select(*[F.when(take_source, source_col(c)).otherwise(F.col(c)).alias(c) for c in cols])
-    inserted = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti").select(*cols)
+    inserted = src.join(_target_keys(target, keys), list(enc), "left_anti").select(*cols)
     return kept.unionByName(inserted)
 
 
@@ -115,16 +119,16 @@ def upsert_with_assignments(target: DataFrame, source: DataFrame, keys: Sequence
     is_match = F.col("__in_s").isNotNull()
     updated = matched.select(*[F.when(is_match, on_match.get(c, F.col(c))).otherwise(F.col(c))
                                .cast(target.schema[c].dataType).alias(c) for c in cols])
-    new = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti")
+    new = src.join(_target_keys(target, keys), list(enc), "left_anti")
     new = _source_side(new, enc)
     inserted = new.select(*[on_insert.get(c, F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in cols])
     return updated.unionByName(inserted)
 
 
 def new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows whose key the target lacks (NULL-safe anti join against the distinct target keys)."""
+    """Source rows whose key the target lacks (NULL-safe anti join against the target keys)."""
     src, enc = _encoded_keys(source, keys)
-    return src.join(_distinct_target_keys(target, keys), list(enc), "left_anti").select(*source.columns)
+    return src.join(_target_keys(target, keys), list(enc), "left_anti").select(*source.columns)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -151,7 +155,7 @@ def classify_actions(target: DataFrame, source: DataFrame, keys: Sequence[str],
         F.max(F.col("__in_s").isNotNull()).alias("s"), F.min(same).alias("eq"))
     label = F.when(~F.col("s"), F.lit("target_only")).when(F.col("eq"), F.lit("unchanged")).otherwise(F.lit("update"))
     known = per_key.select(*keys, label.alias(action))
-    new = src.join(_distinct_target_keys(target, keys), list(enc), "left_anti")
+    new = src.join(_target_keys(target, keys), list(enc), "left_anti")
     return known.unionByName(new.select(*keys, F.lit("insert").alias(action)))
 
 

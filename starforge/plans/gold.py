@@ -25,6 +25,8 @@ GAME = DimensionSpec(("Game", "SystemID"), "GameID")
 USER = DimensionSpec(("Name",), "UserID")
 PLAYER = DimensionSpec(("gameid", "name", "race", "class"), "player_ID", key_type="int")
 TIME = DimensionSpec(("Time_Hour", "Time_min"), "time_ID", key_type="int")
+PERSON = DimensionSpec(("name_id", "first_name_id", "family_name_id"), "person_ID", key_type="int")
+
 
 def stamps(at: Column) -> dict[str, Column]:
     """Load date and load time stamped on new dimension members."""
@@ -42,20 +44,20 @@ def dim_character(silver: DataFrame, existing: DataFrame | None = None, at: Colu
     return load_dimension(silver, CHARACTER, existing, stamps(at) if existing is not None else None)
 
 
-def dim_class(silver: DataFrame) -> DataFrame:
-    return load_dimension(silver.select(F.col("Class").alias("ClassName")), CLASS)
+def dim_class(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return load_dimension(silver.select(F.col("Class").alias("ClassName")), CLASS, existing)
 
 
-def dim_dice(silver: DataFrame, prefix: str = "D") -> DataFrame:
+def dim_dice(silver: DataFrame, prefix: str = "D", existing: DataFrame | None = None) -> DataFrame:
     """Die sizes with a label such as ``D20``; later rolls match by size, never by label."""
-    keyed = load_dimension(silver, DICE)
+    keyed = load_dimension(silver, DICE, existing)
     return keyed.withColumn("DiceName", F.concat(F.lit(prefix), F.col("Dice").cast("string")))
 
 
-def dim_game(silver: DataFrame) -> DataFrame:
+def dim_game(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """(game, system id) pairs; as large as the fact, so never broadcast."""
     pairs = silver.select(F.col("GameID").alias("Game"), "SystemID")
-    return load_dimension(pairs, GAME).select("GameID", "Game", "SystemID")
+    return load_dimension(pairs, GAME, existing).select("GameID", "Game", "SystemID")
 
 
 def dim_user(silver: DataFrame, existing: DataFrame, at: Column) -> DataFrame:
@@ -115,7 +117,7 @@ def attribute_ids(df: DataFrame, attributes: DataFrame, mapping: dict[str, Colum
     return out
 
 
-def dim_person(silver: DataFrame, attributes: DataFrame) -> DataFrame:
+def dim_person(silver: DataFrame, attributes: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Snowflaked on the name, first-name and family-name surrogates."""
     names = silver.select("Name").distinct()
     ids = attribute_ids(names, attributes, {
@@ -123,18 +125,18 @@ def dim_person(silver: DataFrame, attributes: DataFrame) -> DataFrame:
         "first_name_id": ("first_name", first_name()),
         "family_name_id": ("family_name", family_name()),
     }).drop("Name")
-    keyed = assign_dense_keys(ids, ["name_id", "first_name_id", "family_name_id"], "person_ID", key_type="int")
-    return keyed.select("person_ID", "name_id", "first_name_id", "family_name_id")
+    return load_dimension(ids, PERSON, existing).select("person_ID", "name_id", "first_name_id", "family_name_id")
 
 
-def dim_player(silver: DataFrame) -> DataFrame:
+def dim_player(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Members are (game, name, race, class)."""
     src = silver.select(F.col("GameID").alias("gameid"), F.col("Name").alias("name"),
                         F.col("Race").alias("race"), F.col("Class").alias("class"))
-    return load_dimension(src, PLAYER).select("player_ID", "gameid", "name", "race", "class")
+    return load_dimension(src, PLAYER, existing).select("player_ID", "gameid", "name", "race", "class")
 
 
 PROFILE_IDS = ["name_id", "race_id", "class_id", "location_id"]
+PROFILE = DimensionSpec(tuple(PROFILE_IDS), "dnd_player_ID", key_type="int")
 
 
 def profile_ids() -> dict[str, tuple[str, Column]]:
@@ -147,12 +149,10 @@ def profile_ids() -> dict[str, tuple[str, Column]]:
     }
 
 
-def dim_player_profile(silver: DataFrame, attributes: DataFrame) -> DataFrame:
+def dim_player_profile(silver: DataFrame, attributes: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Snowflaked on the name, race, class and location surrogates."""
     ids = attribute_ids(silver.select("Name", "Race", "Class", "Location").distinct(), attributes, profile_ids())
-    tuples = ids.select(*PROFILE_IDS).distinct()
-    keyed = assign_dense_keys(tuples, list(PROFILE_IDS), "dnd_player_ID", key_type="int")
-    return keyed.select("dnd_player_ID", *PROFILE_IDS)
+    return load_dimension(ids, PROFILE, existing).select("dnd_player_ID", *PROFILE_IDS)
 
 
 def dim_observed_dates(silver: DataFrame) -> DataFrame:
@@ -161,11 +161,11 @@ def dim_observed_dates(silver: DataFrame) -> DataFrame:
     return timed.select(date_key("RollDT").alias("DateID"), F.to_date("RollDT").alias("Date")).distinct()
 
 
-def dim_time(events: DataFrame) -> DataFrame:
+def dim_time(events: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Hour and minute pairs that occur (at most 1,440), numbered in order."""
     timed = with_roll_time(events).filter(F.col("RollDT").isNotNull())
     pairs = timed.select(two_digit_hour("RollDT").alias("Time_Hour"), two_digit_minute("RollDT").alias("Time_min"))
-    return load_dimension(pairs, TIME).select("time_ID", "Time_Hour", "Time_min")
+    return load_dimension(pairs, TIME, existing).select("time_ID", "Time_Hour", "Time_min")
 
 
 def player_history(silver: DataFrame, bucket: str = "minute") -> DataFrame:
@@ -180,13 +180,15 @@ def refresh_player_history(existing: DataFrame, silver: DataFrame, batch: DataFr
                            bucket: str = "minute") -> DataFrame:
     """Reopen the history of every player in ``batch`` (late rows included) and keep surviving keys.
 
-    The affected players' histories are recomputed from all their silver rows;
-    a version that still starts at the same time keeps its key, new versions get
-    keys above the existing maximum, and other players are untouched.
+    ``batch`` names the players, also those that lost rolls to a correction of the name.
+    Their histories are recomputed from all their silver rows; a version with the same
+    start, race and class keeps its key, new versions get keys above the existing
+    maximum, and other players stay as they are.
     """
     touched = batch.select("Name").distinct()
     affected = join_on(silver, touched, ["Name"], "left_semi")
-    return reload_history(existing, player_history(affected, bucket), ["name"], "player_ID")
+    return reload_history(existing, player_history(affected, bucket), touched.withColumnRenamed("Name", "name"),
+                          ["name"], ["race", "class"], "player_ID")
 
 
 def bridge(silver: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame:

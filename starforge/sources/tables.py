@@ -84,9 +84,12 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: Sequence[str] | None = None) -> None:
-    """Write a table; ``partition_by`` lays it out in ``col=value`` folders."""
-    w = df.write.mode(mode)
+                partition_by: Sequence[str] | None = None, only_written: bool = False) -> None:
+    """Write a table; ``partition_by`` lays it out in ``col=value`` folders.
+
+    An overwrite replaces the whole table, or with ``only_written`` the partitions that get rows.
+    """
+    w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_written else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -104,30 +107,29 @@ def _local_form(p: str) -> str:
 
 
 def reads_path(df: DataFrame, path: str) -> bool:
-    """True when ``df`` scans files below ``path`` (from the plan's file list; no data is read)."""
+    """True when the plan of ``df`` scans ``path`` or a folder below it; neither data nor file lists are read."""
     root = _local_form(path) + "/"
-    return any(_local_form(f).startswith(root) for f in df.inputFiles())
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    for scan in scans:
+        if scan.getClass().getSimpleName() == "LogicalRelation" and "HadoopFs" in scan.relation().getClass().getSimpleName():
+            roots = scan.relation().location().rootPaths()
+            if any((_local_form(roots.apply(i).toString()) + "/").startswith(root) for i in range(roots.size())):
+                return True
+    return False
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
     """Full refresh. When ``df`` reads ``path`` itself the new state is staged first."""
     if not reads_path(df, path):
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        try:
-            write_table(df, path, "overwrite", partition_by)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        write_table(df, path, "overwrite", partition_by)
         return read_table(spark, path)
     staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:8]}"
     write_table(df, staging, "overwrite", partition_by)
     staged = spark.read.parquet(staging)
     # A static overwrite replaces the whole folder, also partitions that got no rows.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        write_table(staged, path, "overwrite", partition_by)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    write_table(staged, path, "overwrite", partition_by)
     remove_own_path(spark, staging)
     return read_table(spark, path)
 
@@ -136,7 +138,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Scan a stored table; a table left without files reads as no rows of ``schema``."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -166,12 +170,8 @@ def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partitio
     if not first and not table_exists(spark, path):
         raise FileNotFoundError(f"no table at {path} to merge into")
     if first:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        try:
-            write_table(_balanced(merge(source.where(F.lit(False)), source), partition_col), path, "overwrite",
-                        [partition_col])
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        write_table(_balanced(merge(source.where(F.lit(False)), source), partition_col), path, "overwrite",
+                    [partition_col])
         return
     values = [r[0] for r in (touched if touched is not None else source.select(partition_col).distinct()).collect()]
     if not values:
@@ -184,8 +184,7 @@ def merge_partitions(spark: SparkSession, path: str, source: DataFrame, partitio
     remaining = set(values)
     if may_empty:
         remaining = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_table(_balanced(merged, partition_col), path, "overwrite", [partition_col])
+    write_table(_balanced(merged, partition_col), path, "overwrite", [partition_col], only_written=True)
     for v in values:
         if v not in remaining:
             _drop_partition(spark, path, partition_col, v)

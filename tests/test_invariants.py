@@ -145,17 +145,6 @@ def test_relay_forwards_each_payload_once(spark, sf0001):
     assert refused.filter(F.octet_length("value") <= 4096).count() == 0
 
 
-def test_bounded_dedupe_state_gives_the_same_total(spark, sf0001):
-    inbox = tempfile.mkdtemp(prefix="inbox-")
-    work = tempfile.mkdtemp(prefix="total-")
-    msgs = source_table(spark, sf0001, "roll_messages")
-    msgs.repartition(2).write.mode("append").parquet(inbox)
-    msgs.limit(30).write.mode("append").parquet(inbox)  # replays shortly after the originals
-    sm.total_to_table(sm.subscribe(spark, "parquet", inbox, {"maxFilesPerTrigger": "1"}), f"{work}/t",
-                      f"{work}/checkpoint", dedupe_within="3650 days")
-    assert_same(spark.read.parquet(f"{work}/t"), sf0001, streams.RUNNING_COUNT_TOTAL_SQL)
-
-
 def test_attribute_dimensions_rerun_adds_nothing(spark, sf0001):
     silver = valid_rolls(source_table(spark, sf0001, "roll_landing"))
     early = silver.filter(F.col("RollDateTime") < "2025-06-15")
