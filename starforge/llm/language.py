@@ -21,7 +21,7 @@ HIDDEN = 16
 DOCUMENTS_PER_LANGUAGE = 400
 WINDOWS_PER_DOCUMENT = 8
 STEPS, BATCH, RATE = 250, 256, 0.02
-BLOCK_BYTES = 1 << 19  # bytes labelled at once in a task
+BLOCK_BYTES = 1 << 17  # bytes labelled at once in a task
 UNKNOWN = "und"
 
 
@@ -54,7 +54,7 @@ class Network:
         """Scores by position of one direction, for bytes [time, windows]; ``keep`` collects each step's values."""
         steps = range(len(text)) if side == 0 else range(len(text) - 1, -1, -1)
         state = np.zeros((text.shape[1], HIDDEN), np.float32)
-        scores = np.empty((*text.shape, len(self.languages)), np.float32)
+        scores = np.empty((len(self.languages), *text.shape), np.float32)
         for t in steps:
             inputs, inner = self.tables[side][text[t]], state @ self.recurrent[side]
             gates = _sigmoid(inputs[:, :2 * HIDDEN] + inner[:, :2 * HIDDEN])
@@ -64,19 +64,20 @@ class Network:
             state *= valid[t][:, None]
             if keep is not None:
                 keep.append((t, before, reset, update, candidate, inner[:, 2 * HIDDEN:], state))
-            scores[t] = state @ self.output[side]
+            scores[:, t] = (state @ self.output[side]).T
         return scores
 
     def probabilities(self, text: np.ndarray, valid: np.ndarray, keep: tuple = (None, None)) -> np.ndarray:
-        """Distribution over languages at every position, [time, windows, languages]."""
-        scores = self.read(text, valid, 0, keep[0]) + self.read(text, valid, 1, keep[1]) + self.bias
-        scores = np.exp(scores - scores.max(-1, keepdims=True))
-        return scores / scores.sum(-1, keepdims=True)
+        """Distribution over languages at every position, [languages, time, windows]."""
+        scores = self.read(text, valid, 0, keep[0]) + self.read(text, valid, 1, keep[1])
+        scores += self.bias[:, None, None]
+        scores = np.exp(scores - scores.max(0))
+        return scores / scores.sum(0)
 
     def gradients(self, text: np.ndarray, valid: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean cross-entropy over all positions, in the order of ``weights``."""
         kept: tuple[list, list] = ([], [])
-        error = self.probabilities(text, valid, kept)
+        error = np.moveaxis(self.probabilities(text, valid, kept), 0, -1).copy()
         error[:, np.arange(text.shape[1]), label] -= 1
         error *= (valid / valid.sum())[..., None]
         tables, recurrent, output = [], [], []
@@ -161,7 +162,7 @@ def predict(network: Network | None, texts: list[str | None]) -> tuple[list[str]
         lettered = [(i, t.encode()) for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         for rows, block in _blocks(lettered):
             text, valid, owner = windows(block)
-            np.add.at(total, np.array(rows)[owner], np.einsum("twl,tw->wl", network.probabilities(text, valid), valid))
+            np.add.at(total, np.array(rows)[owner], (network.probabilities(text, valid) * valid).sum(1).T)
         for i, _ in lettered:
             best = int(total[i].argmax())
             names[i], scores[i] = network.languages[best], total[i][best] / total[i].sum()
