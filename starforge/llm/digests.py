@@ -116,7 +116,7 @@ def neighbourhoods(docs: DataFrame, parts: int) -> DataFrame:
     with the very first row. Only one row per range moves twice.
     """
     cuts = sorted(set(docs.select(F.col("doc_id").cast("double").alias("id"))
-                      .approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts)))
+                      .approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts))) or [0.0]
     slot = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="id", outputCol="slot", handleInvalid="keep")
     docs = slot.transform(docs.withColumn("id", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))))
     docs = docs.withColumn("part", -F.col("slot")).drop("id", "slot")
