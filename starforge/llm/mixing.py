@@ -5,7 +5,8 @@ number of passes. A document's virtual finish time is the number of words its
 source has sent by then, divided by the source's weight. Serving documents in
 the order of these times gives every source words in proportion to its weight
 until the source runs dry, and the others share what it leaves. The mix ends
-when the served words reach the total budget.
+when the served words reach the total budget. Every further pass of a document
+has a finish time of its own, so its copies lie far apart in the mix.
 """
 
 from __future__ import annotations
@@ -46,8 +47,9 @@ def source_shares(sizes: DataFrame, passes: int, weight=cycled_weights) -> DataF
 
 
 def schedule(docs: DataFrame, passes: int = 3, seed: int = 7) -> DataFrame:
-    """Add to each row its ``size`` in words, its source's ``source_size`` and ``target``, the words
-    ``taken`` from it over all passes, and the virtual ``finish_time`` of its first pass.
+    """Add to each row its ``size`` in words, its source's ``source_size`` and ``target``, the virtual
+    ``finish_time`` of its first pass, and its ``copies``: the ``words`` and ``finish_time`` of every pass
+    that the total budget reaches.
 
     ``docs`` comes from ``enclose`` with ``doc_id``, ``source`` and ``size`` added. The order within a
     source is a hash of the id, so reruns agree; equal rows are interchangeable. A NULL source is a
@@ -67,11 +69,13 @@ def schedule(docs: DataFrame, passes: int = 3, seed: int = 7) -> DataFrame:
     in_slice = (Window.partitionBy("named", "name", "slice").orderBy("order", "doc_id", "size")
                 .rowsBetween(Window.unboundedPreceding, 0))
     sent = F.col("slice_start") + F.sum("size").over(in_slice)
-    begun = F.col("sent") - F.col("size")
-    served = [F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - F.col("source_size") * k - begun))
-              for k in range(passes)]
+    copies = []
+    for k in range(passes):
+        begun = F.col("sent") - F.col("size") + F.col("source_size") * k
+        words = F.least(F.col("size"), F.floor("target") - begun).cast("long")
+        copies.append(F.struct(words.alias("words"), ((begun + words) / F.col("weight")).alias("finish_time")))
     return (docs.join(starts, ["named", "name", "slice"]).withColumn("sent", sent)
-            .withColumn("taken", sum(served[1:], served[0]).cast("long"))
+            .withColumn("copies", F.filter(F.array(*copies), lambda c: c["words"] > 0))
             .withColumn("finish_time", F.col("sent") / F.col("weight"))
             .drop("order", "slice", "named", "name", "slice_start", "sent", "weight"))
 
@@ -83,12 +87,14 @@ def mix_report(docs: DataFrame, passes: int = 3) -> DataFrame:
     ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``finish_time``.
     """
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return (schedule(sized, passes).select("doc_id", "size", "source_size", "target", "taken", "finish_time")
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
+    return (schedule(sized, passes)
+            .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "finish_time")
             .orderBy("finish_time", "doc_id"))
 
 
 def mix(docs: DataFrame, passes: int = 3) -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
+    """The mixed corpus: the rows of ``docs``, each as often as the mix takes it, by finish time.
 
     The columns are those of ``docs``. The last document of a source is cut
     after the words that still belong to the budget. Documents without words
@@ -97,11 +103,7 @@ def mix(docs: DataFrame, passes: int = 3) -> DataFrame:
     inner, names = enclose(docs)
     text = F.col(names["text"])
     sized = inner.withColumns({"doc_id": F.col(names["doc_id"]), "source": F.col(names["source"]), "size": word_count(text)})
-    served = schedule(sized, passes).where("taken > 0")
-    # Full copies first, then the words left over.
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    served = (served.withColumn("copy", F.explode(copies))
-              .withColumn("words", F.least(F.col("size"), F.col("taken") - F.col("size") * (F.col("copy") - 1))))
+    served = schedule(sized, passes).drop("finish_time").select("*", F.inline("copies")).orderBy("finish_time", "doc_id")
     kept = F.when(F.col("words") < F.col("size"), first_words(text, F.col("words"))).otherwise(text)
     return disclose(served.withColumn(names["text"], kept), names)
 

@@ -3,9 +3,9 @@
 Each partition is cut into shards of a bounded number of tokens. A shard holds
 a BM25 index of its documents' token ids. The next unused document seeds a
 window; the index returns its best unused neighbours, which fill the window in
-order of their scores. The neighbour that no longer fits is cut, and its rest
-stays available. What is left of a shard at the end becomes sequences whose
-lengths are powers of two, so nothing is padded.
+order of their scores, but never two copies of one document. The neighbour that
+no longer fits is cut, and its rest stays available. What is left of a shard at
+the end becomes sequences whose lengths are powers of two, so nothing is padded.
 """
 
 from __future__ import annotations
@@ -60,17 +60,13 @@ class LexicalIndex:
                            np.concatenate([self.weight[s] for s in spans]), len(self.docs))
 
 
-def _best_first(scores: np.ndarray) -> Iterator[int]:
-    """Documents by falling score, the first few without sorting all."""
-    few = min(32, len(scores) - 1)
-    top = np.argpartition(-scores, few)[:few] if few else np.empty(0, int)
-    yield from top[np.lexsort((top, -scores[top]))]
-    scores[top] = -np.inf
-    yield from np.argsort(-scores, kind="stable")
+def pack_shard(docs: list[np.ndarray], window: int, names: list) -> Iterator[list[Piece]]:
+    """Cut and group the shard's documents into sequences of at most ``window`` ids.
 
-
-def pack_shard(docs: list[np.ndarray], window: int) -> Iterator[list[Piece]]:
-    """Cut and group the shard's documents into sequences of at most ``window`` ids."""
+    Documents with the same name are copies of each other and never share a sequence.
+    """
+    first: dict = {}
+    original = np.array([i if name is None else first.setdefault(name, i) for i, name in enumerate(names)])
     start = np.zeros(len(docs), int)
     left = np.array([len(d) for d in docs])
     for doc in np.flatnonzero(left >= window):
@@ -83,15 +79,16 @@ def pack_shard(docs: list[np.ndarray], window: int) -> Iterator[list[Piece]]:
             continue
         scores = index.scores(seed)
         scores[left == 0] = -np.inf
-        scores[seed] = np.inf
-        pieces, room = [], window
-        for doc in _best_first(scores):
-            if n := int(min(left[doc], room)):
-                pieces.append((int(doc), int(start[doc]), n))
-                start[doc] += n
-                left[doc] -= n
-                room -= n
-            if not room:
+        doc, pieces, room = seed, [], window
+        while room:
+            n = int(min(left[doc], room))
+            pieces.append((int(doc), int(start[doc]), n))
+            start[doc] += n
+            left[doc] -= n
+            room -= n
+            scores[original == original[doc]] = -np.inf
+            doc = scores.argmax()
+            if scores[doc] == -np.inf:
                 break
         yield from [pieces] if not room else powers_of_two(pieces)
 
@@ -120,7 +117,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
 
     ``docs`` holds ``doc_id`` and ``text``; other columns are ignored. A document
     is its text's ids and ``end_id``; a NULL or empty text is ``end_id`` alone.
-    Rows that repeat a document are packed like any other. One row per piece:
+    Rows that repeat a ``doc_id`` are packed into different sequences. One row per piece:
     ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
     ``ids_crc32`` of its ids as little-endian unsigned 32-bit integers,
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. With
@@ -150,7 +147,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
                             *[("ids", pa.list_(pa.int64()))] * with_ids])
         for names, docs in shards(chain([head], batches)):
             rows = []
-            for pieces in pack_shard(docs, window):
+            for pieces in pack_shard(docs, window, names):
                 offset = 0
                 for doc, at, n in pieces:
                     ids = docs[doc][at:at + n].astype("<u4")

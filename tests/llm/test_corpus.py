@@ -135,6 +135,19 @@ def test_mix_reaches_targets_and_agrees_with_its_report(docs, rows):
     assert mixed == Counter({i: r.taken for i, r in report.items() if r.taken})
 
 
+def test_mix_interleaves_sources_and_keeps_copies_apart(spark):
+    rows = [(i, "w " * 10, "abc"[i % 3]) for i in range(600)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for at in range(0, 540, 60):  # weights 1, 2, 3 hold in every stretch
+        share = Counter(r.source for r in mixed[at:at + 60])
+        assert all(abs(share[s] - 10 * w) <= 2 for s, w in zip("abc", (1, 2, 3)))
+    places = defaultdict(list)
+    for at, r in enumerate(mixed):
+        places[r.doc_id].append(at)
+    gaps = [b - a for p in places.values() for a, b in zip(p, p[1:])]
+    assert len(gaps) > 90 and min(gaps) > 300
+
+
 def test_encoders_equal_their_libraries():
     import sentencepiece
     rng = random.Random(1)
@@ -186,6 +199,14 @@ def test_packing_places_every_id_once_without_padding(docs, rows):
     assert by_doc.keys() == ids.keys()
 
 
+def test_copies_of_a_document_never_share_a_sequence():
+    rng = np.random.default_rng(2)
+    docs = [rng.integers(3, 500, 60).astype("H") for _ in range(40)]
+    docs, names = docs * 3, [*range(40)] * 3
+    for pieces in packing.pack_shard(docs, 256, names):
+        assert len({names[doc] for doc, _, _ in pieces}) == len(pieces)
+
+
 def test_digests_follow_the_edit(docs, rows):
     got = {r.doc_id: r for r in digests.fingerprints(docs).collect()}
     order = sorted(rows, key=lambda r: -r[0])
