@@ -23,7 +23,7 @@ from starforge.llm.encoding import id_encoder
 
 SHARD_IDS = 4_000_000
 SHARD_DOCUMENTS = 1 << 15
-QUERY_TERMS = 16
+COMMON = 8  # a term in more than one of so many documents gets a row with all their weights
 K1, B = 1.2, 0.75  # BM25's usual term saturation and length normalisation
 
 Piece = tuple[int, int, int]  # document, first id, number of ids
@@ -47,17 +47,26 @@ class LexicalIndex:
         damp = K1 * (1 - B + B * lengths / lengths.mean()).astype(np.float32)
         self.weight = self.idf[terms] * seen * (K1 + 1) / (seen + damp[self.owner])
 
+        common = np.flatnonzero(spread * COMMON > len(docs))
+        self.row = np.full(len(spread), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        for row, term in zip(self.rows, common):
+            span = slice(self.at[term], self.at[term + 1])
+            row[self.owner[span]] = self.weight[span]
+
     def scores(self, doc: int) -> np.ndarray:
-        """Every document's score for the rarest terms of ``doc``."""
+        """Every document's score for all distinct terms of ``doc``."""
         terms = np.unique(self.docs[doc])
-        if len(terms) > QUERY_TERMS:
-            shared = terms[np.diff(self.at)[terms] > 1]  # a term that only the seed has finds nobody
-            terms = shared[np.argsort(-self.idf[shared], kind="stable")[:QUERY_TERMS]]
-        spans = [slice(self.at[t], self.at[t + 1]) for t in terms]
-        if not spans:
-            return np.zeros(len(self.docs))
-        return np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                           np.concatenate([self.weight[s] for s in spans]), len(self.docs))
+        row = self.row[terms]
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[row[row >= 0]] = 1
+        total = (asked @ self.rows).astype(float)
+        spans = [slice(self.at[t], self.at[t + 1]) for t in terms[row < 0]]
+        if spans:
+            total += np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                                 np.concatenate([self.weight[s] for s in spans]), len(total))
+        return total
 
 
 def pack_shard(docs: list[np.ndarray], window: int, names: list) -> Iterator[list[Piece]]:

@@ -199,6 +199,18 @@ def test_packing_places_every_id_once_without_padding(docs, rows):
     assert by_doc.keys() == ids.keys()
 
 
+def test_neighbours_are_scored_by_all_terms():
+    rng = np.random.default_rng(3)
+    docs = [(rng.zipf(1.3, n) % 3000).astype("H") for n in rng.integers(1, 900, 80)]
+    counts = np.stack([np.bincount(d, minlength=3000) for d in docs])
+    spread, lengths = (counts > 0).sum(0), counts.sum(1, keepdims=True)
+    weight = (np.log1p((80 - spread + 0.5) / (spread + 0.5)) * counts * 2.2
+              / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())))
+    index = packing.LexicalIndex(docs)
+    for doc in range(80):
+        assert index.scores(doc) == pytest.approx(weight[:, counts[doc] > 0].sum(1), rel=1e-4)
+
+
 def test_copies_of_a_document_never_share_a_sequence():
     rng = np.random.default_rng(2)
     docs = [rng.integers(3, 500, 60).astype("H") for _ in range(40)]
