@@ -1,11 +1,12 @@
 """Packing documents into training windows with lexically similar neighbours.
 
-Each partition is cut into shards of a bounded number of tokens. A shard holds
-a BM25 index of its documents' token ids. The next unused document seeds a
-window; the index returns its best unused neighbours, which fill the window in
-order of their scores, but never two copies of one document. The neighbour that
-no longer fits is cut, and its rest stays available. What is left of a shard at
-the end becomes sequences whose lengths are powers of two, so nothing is padded.
+The whole corpus is sorted so that lexically similar documents lie together, and
+then cut into shards of a bounded number of tokens. A shard holds a BM25 index of
+its documents' token ids. The next unused document seeds a window; the index
+returns its best unused neighbours, which fill the window in order of their
+scores, but never two copies of one document. The neighbour that no longer fits
+is cut, and its rest stays available. What is left of a shard at the end becomes
+sequences whose lengths are powers of two, so nothing is padded.
 """
 
 from __future__ import annotations
@@ -13,16 +14,21 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starforge.llm import lexical_order
 from starforge.llm.encoding import id_encoder
+from starforge.llm.frames import stored
 
 SHARD_IDS = 4_000_000
 SHARD_DOCUMENTS = 1 << 15
+HEADROOM = 1.25  # partitions per full shard, as they differ in size and a cut leaves a small rest
 COMMON = 8  # a term in more than one of so many documents gets a row with all their weights
 K1, B = 1.2, 0.75  # BM25's usual term saturation and length normalisation
 
@@ -132,27 +138,36 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. With
     ``with_ids`` the ids follow as ``ids``.
     """
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = id_encoder(tokenizer_path)
         end = np.array([end_id], encoder.dtype)
-        names, docs, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                names.append(doc_id)
-                docs.append(np.concatenate([encoder.encode(text), end]))
-                held += len(docs[-1])
-                if held >= SHARD_IDS or len(docs) >= SHARD_DOCUMENTS:
-                    yield names, docs
-                    names, docs, held = [], [], 0
-        if docs:
-            yield names, docs
+            ids = [np.concatenate([encoder.encode(text), end]) for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
+                                   pa.array([len(x) for x in ids], pa.int64())], names=["doc_id", "ids", "n_ids"])
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+        rows, held = [], 0
+        for batch in batches:
+            for arrival, doc_id, ids in zip(*[c.to_pylist() for c in batch.columns[:3]]):
+                rows.append((arrival, doc_id, np.frombuffer(ids, dtype)))
+                held += len(rows[-1][2])
+                if held >= SHARD_IDS or len(rows) >= SHARD_DOCUMENTS:
+                    yield in_order(rows)
+                    rows, held = [], 0
+        if rows:
+            yield in_order(rows)
+
+    def in_order(rows: list[tuple]) -> tuple[list, list[np.ndarray]]:
+        rows.sort(key=lambda row: row[0])  # windows are begun in the order of the input
+        return [doc_id for _, doc_id, _ in rows], [ids for *_, ids in rows]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
         head = next(batches, None)
         if head is None:
             return
-        layout = pa.schema([("doc_id", head.schema.field(0).type), *[(f, pa.int64()) for f in fields],
+        layout = pa.schema([("doc_id", head.schema.field(1).type), *[(f, pa.int64()) for f in fields],
                             *[("ids", pa.list_(pa.int64()))] * with_ids])
         for names, docs in shards(chain([head], batches)):
             rows = []
@@ -170,4 +185,13 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
     key = docs.schema["doc_id"].dataType.simpleString()
     fields = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = f"doc_id {key}, " + ", ".join(f"`{f}` long" for f in fields) + ", ids array<long>" * with_ids
-    return docs.mapInArrow(place, schema)
+    dtype = id_encoder(tokenizer_path).dtype.str
+    encoded = stored(docs.mapInArrow(encode, f"doc_id {key}, ids binary, n_ids long")
+                     .withColumn("arrival", F.monotonically_increasing_id()), "packing-ids")
+    documents, total = encoded.agg(F.count("*"), F.coalesce(F.sum("n_ids"), F.lit(0))).first()
+    parts = max(1, ceil(HEADROOM * max(total / SHARD_IDS, documents / SHARD_DOCUMENTS)))
+    encoded = encoded.select("arrival", "doc_id", "ids")
+    placed = lexical_order.with_place(encoded, dtype, lexical_order.learn(encoded, dtype, documents, parts))
+    # The arrival splits documents of the same place, however many they are.
+    by_place = ["leaf", "position", "arrival"]
+    return placed.repartitionByRange(parts, *by_place).sortWithinPartitions(*by_place).mapInArrow(place, schema)

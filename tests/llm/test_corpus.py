@@ -219,6 +219,21 @@ def test_copies_of_a_document_never_share_a_sequence():
         assert len({names[doc] for doc, _, _ in pieces}) == len(pieces)
 
 
+def test_related_documents_of_distant_partitions_share_windows(spark, monkeypatch):
+    path = tokenizer("word_bpe_49k.json")
+    monkeypatch.setattr(packing, "SHARD_IDS", 8_000)
+    rng = random.Random(6)
+    topics = [["".join(rng.choice(letters) for _ in range(4)) for _ in range(60)]
+              for letters in ("abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx", "äöüß", "1234")]
+    rows = [(i, " ".join(rng.choice(topics[i % 8]) for _ in range(60))) for i in range(400)]
+    windows = defaultdict(set)
+    for r in packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), path, 2, 1024).collect():
+        windows[r.sequence_id].add(r.doc_id)
+    pairs = [a % 8 == b % 8 for docs in windows.values() for a in docs for b in docs if a < b]
+    near = {(a, b) for docs in windows.values() for a in docs for b in docs if a < b and a % 8 == b % 8}
+    assert sum(pairs) > 0.6 * len(pairs) and any(b - a > 200 for a, b in near)
+
+
 def test_digests_follow_the_edit(docs, rows):
     got = {r.doc_id: r for r in digests.fingerprints(docs).collect()}
     order = sorted(rows, key=lambda r: -r[0])
