@@ -26,12 +26,12 @@ LABELLERS = {
     "symbols": (0.01, 0.06),  # share of characters that are unusual punctuation
     "capitals": (0.25, 0.6),  # share of letters that are capitals
     "stutter": (0.05, 0.2),  # share of words that repeat the one before
-    "sameness": (0.6, 0.8),  # share of words that occurred before
+    "sameness": (0.6, 0.8),  # share of words that occurred before in their stretch
     "separators": (0.02, 0.2),  # vertical bars per word
     "marks": (0.4, 0.9),  # punctuation marks per word
     "breathless": (40.0, 120.0),  # words per full stop, question or exclamation mark
 }
-LONG = 2000  # words from which on a text repeats words naturally, so that its sameness says nothing
+STRETCH = 1000  # words among which repeats are counted, as any long text repeats words naturally
 _UNUSUAL = np.array([chr(b) in "#$%&*+/<=>@[\\]^_`{|}~" for b in range(256)])
 _MARK = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 
@@ -42,9 +42,9 @@ def statistics(text: str) -> list[float]:
     capitals, small = seen[65:91].sum(), seen[97:123].sum()
     words = word_hashes(text)
     n = max(1, len(words))
-    repeats = (n - len(np.unique(words))) / n if n < LONG else 0.7
+    fresh = sum(len(np.unique(words[at:at + STRETCH])) for at in range(0, len(words), STRETCH))
     return [seen[_UNUSUAL].sum() / len(text), capitals / (20 + capitals + small), (words[1:] == words[:-1]).sum() / n,
-            repeats, seen[ord("|")] / n, seen[_MARK].sum() / (10 + n),
+            (len(words) - fresh) / n, seen[ord("|")] / n, seen[_MARK].sum() / (10 + n),
             n / (1 + seen[ord(".")] + seen[ord("?")] + seen[ord("!")])]
 
 

@@ -288,6 +288,16 @@ def test_language_and_quality_on_held_out_documents(spark, sf001):
     assert weak_labels.rate(odd, weights).where("kept and doc_id in (-1, -2)").count() == 0
 
 
+def test_repetition_is_seen_at_any_length():
+    rng = random.Random(8)
+    repeated = "the same few words come back again and again in this line.".split() * 700
+    plain = [f"w{rng.randrange(50 if rng.random() < 0.4 else 5000)}" for _ in range(8000)]
+    sameness = list(weak_labels.LABELLERS).index("sameness")
+    for text, vote in ((repeated, weak_labels.BAD), (plain, weak_labels.GOOD)):
+        for words in (900, 1990, 2010, 7900):
+            assert weak_labels.votes(" ".join(text[:words])) // 3 ** sameness % 3 == vote
+
+
 def test_urls_are_judged_as_of_their_fetch_time(spark):
     entries = spark.createDataFrame([("bad.com", "2024-02-01", "block"), ("bad.com", "2024-04-01", "allow"),
                                      ("ok.bad.com", "2024-01-01", "allow"), (None, "2024-01-01", "block"),
