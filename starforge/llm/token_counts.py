@@ -16,30 +16,39 @@ from pyspark.sql import functions as F
 from starforge.llm.encoding import PieceCounter, piece_counter
 
 FREQUENT = 50_000
-SAMPLED_DOCUMENTS = 2_000
+COUNTED = 8  # chunks that a task counts at once, as a multiple of those it reports
 
 
-def frequent_chunks(docs: DataFrame, model_path: str, size: int = FREQUENT,
-                    documents: int = SAMPLED_DOCUMENTS) -> dict[str, int]:
-    """Token counts of about the ``size`` most frequent chunks.
+def most_frequent(seen: Counter[str], size: int) -> Counter[str]:
+    """At most ``size`` chunks of a summary, less the count of the next one.
 
-    They are taken from a sample of about ``documents`` texts, chosen by a hash
-    of the text. The table holds at most ``size`` entries and only saves work:
-    counts do not depend on it.
+    Taking off that count bounds the error of every chunk, also after many rounds.
     """
-    share = min(1.0, documents / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    if len(seen) <= size:
+        return seen
+    floor = sorted(seen.values(), reverse=True)[size]
+    return Counter({c: n - floor for c, n in seen.items() if n > floor})
 
+
+def frequent_chunks(docs: DataFrame, model_path: str, size: int = FREQUENT) -> dict[str, int]:
+    """Token counts of about the ``size`` most frequent chunks of all texts.
+
+    Every task sums up its texts in a bounded table of counts, and these are
+    merged. The result holds at most ``size`` entries and only saves work:
+    token counts do not depend on it.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(c for c in PieceCounter.split(text) if len(c) <= 64)
-        top = seen.most_common(size)
-        yield pa.record_batch([pa.array([c for c, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())],
+                seen.update([c for c in PieceCounter.split(text) if len(c) <= 64])
+                if len(seen) > COUNTED * size:
+                    seen = most_frequent(seen, size)
+        top = most_frequent(seen, size)
+        yield pa.record_batch([pa.array(list(top), pa.string()), pa.array(list(top.values()), pa.int64())],
                               names=["chunk", "n"])
 
-    rows = (sample.where("text <> ''").select("text").mapInArrow(count, "chunk string, n long")
+    rows = (docs.where("text <> ''").select("text").mapInArrow(count, "chunk string, n long")
             .groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1")
             .orderBy(F.desc("n"), "chunk").limit(size).collect())
     counter = piece_counter(model_path)

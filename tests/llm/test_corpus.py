@@ -171,6 +171,15 @@ def test_token_counts(docs, rows):
     assert got == {r[0]: (len((r[1] or "").encode()), expected[r[0]], expected[r[0]] > 200) for r in rows}
 
 
+def test_frequent_chunks_come_from_all_documents(spark):
+    rows = [(i, f"common{i % 7} rare{i} rarer{i}") for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = token_counts.frequent_chunks(docs, tokenizer("piece_bpe_32k.model"), size=20)
+    assert found.keys() == {f"common{i}" for i in range(7)}
+    docs = spark.createDataFrame([(i, f"text{i % 200}") for i in range(4000)], "doc_id long, text string")
+    assert len(token_counts.frequent_chunks(docs, tokenizer("piece_bpe_32k.model"))) == 200
+
+
 def test_id_files_round_trip(spark, docs, rows, tmp_path):
     encoder = IdEncoder(tokenizer("byte_bpe_50k.json"))
     id_files.write_ids(docs, tokenizer("byte_bpe_50k.json"), 0, f"{tmp_path}/ids")
