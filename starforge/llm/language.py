@@ -154,12 +154,16 @@ def training_windows(docs: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE) -
     return [r.window for r in rows], [r.lang for r in rows]
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
 def predict(network: Network | None, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and mean probability of every text; ``und`` and 0 if it is NULL or has no letter."""
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
     if network:
         total = np.zeros((len(texts), len(network.languages)))
-        lettered = [(i, t.encode()) for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
+        lettered = [(i, t.encode()) for i, t in enumerate(texts) if has_letter(t)]
         for rows, block in _blocks(lettered):
             text, valid, owner = windows(block)
             np.add.at(total, np.array(rows)[owner], (network.probabilities(text, valid) * valid).sum(1).T)
@@ -188,13 +192,20 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: Network | None) -> DataFrame:
-    """The rows of ``docs`` whose text is in a learned language, with all their columns."""
+    """The rows of ``docs`` whose text is in a learned language, with all their columns.
+
+    Without a network all texts that have letters stay.
+    """
     shared, text = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = predict(shared.value, batch.column(text).to_pylist())
-            yield batch.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
+            texts = batch.column(text).to_pylist()
+            if shared.value is None:
+                kept = [has_letter(t) for t in texts]
+            else:
+                kept = [n != UNKNOWN for n in predict(shared.value, texts)[0]]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -280,6 +280,11 @@ def test_language_gradient_equals_finite_difference():
         assert (high - low) / 0.02 == pytest.approx(slope[k], rel=0.05, abs=1e-4)
 
 
+def test_without_a_network_all_texts_with_letters_stay(docs, rows):
+    kept = language.keep_identified(docs, None).collect()
+    assert sorted(r.doc_id for r in kept) == [r[0] for r in rows if any(map(str.isalpha, r[1] or ""))]
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 !"), (-4, "\n")], "doc_id long, text string")
