@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import digests, exact_dedup, id_files, jaccard_join, language, mixing, packing, token_counts, weak_labels
+from starforge.llm import whitening
 from starforge.llm.frames import documents
 from starforge.session import new_work_dir
 
@@ -68,3 +69,8 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document from a classifier that heuristic labellers taught."""
     docs = documents(spark, tables_dir)
     return weak_labels.rate(docs, weak_labels.learn(docs))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 16 strongest uncorrelated directions."""
+    return whitening.whiten(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"), components=16)
