@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import digests, exact_dedup, id_files, jaccard_join, language, mixing, packing, token_counts, weak_labels
-from starforge.llm import whitening
+from starforge.llm import digests, divergence, exact_dedup, id_files, jaccard_join, language, mixing, packing
+from starforge.llm import token_counts, weak_labels, whitening
 from starforge.llm.frames import documents
 from starforge.session import new_work_dir
 
@@ -74,3 +74,8 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All embeddings on their 16 strongest uncorrelated directions."""
     return whitening.whiten(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"), components=16)
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each source differ from the other sources of its language."""
+    return divergence.audit(documents(spark, tables_dir))
