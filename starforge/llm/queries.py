@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import digests, divergence, exact_dedup, id_files, jaccard_join, language, mixing, packing
-from starforge.llm import token_counts, weak_labels, whitening
+from starforge.llm import private_data, token_counts, weak_labels, whitening
 from starforge.llm.frames import documents
 from starforge.session import new_work_dir
 
@@ -79,3 +79,8 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the words of each source differ from the other sources of its language."""
     return divergence.audit(documents(spark, tables_dir))
+
+
+def find_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with the terms that reveal it."""
+    return private_data.report(documents(spark, tables_dir))
