@@ -8,7 +8,7 @@ ends, a stretch of constant difference ends, and it counts its length times.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,24 +33,26 @@ def term_counts(docs: DataFrame) -> DataFrame:
     The empty term stands for the group itself, also where it has no terms.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, spread = Counter(), Counter()
+        counts, spread, held = defaultdict(Counter), defaultdict(Counter), 0
         for batch in batches:
             for text, *group in zip(*(column.to_pylist() for column in batch.columns)):
-                group = tuple(group)
-                counts[group, b""] += 0
-                for term, n in Counter(text.encode().translate(TERM_BYTES).split()).items():
-                    counts[group, term] += n
-                    spread[group, term] += 1
-                if len(counts) >= HELD:
-                    yield rows(counts, spread)
-                    counts, spread = Counter(), Counter()
-        yield rows(counts, spread)
-
-    def rows(counts: Counter, spread: Counter) -> pa.RecordBatch:
-        columns = ([group[0] for group, _ in counts], [group[1] for group, _ in counts], [term.decode() for _, term in counts],
-                   list(counts.values()), [spread[key] for key in counts])
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 3 + [pa.int64()] * 2)],
-                               names=["lang", "source", "term", "n", "documents"])
+                found, group = text.encode().translate(TERM_BYTES).split(), tuple(group)
+                held -= len(counts[group])
+                counts[group].update(found)
+                spread[group].update(set(found))
+                held += len(counts[group])
+                if held >= HELD:
+                    yield from rows(counts, spread)
+                    counts, spread, held = defaultdict(Counter), defaultdict(Counter), 0
+        yield from rows(counts, spread)
+
+    def rows(counts: dict[tuple, Counter], spread: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), found in counts.items():
+            names = [pa.array([value] * (len(found) + 1), pa.string()) for value in (lang, source)]
+            yield pa.record_batch(
+                [*names, pa.array([b"", *found], pa.binary()).cast(pa.string()), pa.array([0, *found.values()], pa.int64()),
+                 pa.array([0, *map(spread[lang, source].__getitem__, found)], pa.int64())],
+                names=["lang", "source", "term", "n", "documents"])
 
     named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     return (named.mapInArrow(tally, "lang string, source string, term string, n long, documents long")
