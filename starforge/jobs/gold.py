@@ -75,7 +75,7 @@ def dim_user(spark: SparkSession, tables_dir: str, at: str = DEFAULT_LOAD_TIME)
     return _stored(spark, gold.dim_user(silver_rows(spark, tables_dir), existing, load_time(at)), "user_dim")
 
 
-_EXTENDED_USER_SQL = """
+EXTENDED_USER_SQL = """
 users AS (
   SELECT UserID, Name, Current_Date, LoadDate FROM user_dim
   UNION ALL
@@ -84,7 +84,7 @@ users AS (
   FROM (SELECT DISTINCT Name FROM valid) n
   WHERE NOT EXISTS (SELECT 1 FROM user_dim u WHERE u.Name IS NOT DISTINCT FROM n.Name)
 )"""
-DIM_USER_SQL = with_ctes(LATEST_LANDING_CTE, _EXTENDED_USER_SQL,
+DIM_USER_SQL = with_ctes(LATEST_LANDING_CTE, EXTENDED_USER_SQL,
                          body="SELECT UserID::BIGINT AS UserID, Name, Current_Date, LoadDate FROM users")
 
 _EXTENDED_CHARACTER_SQL = """
@@ -255,7 +255,7 @@ def player_game_bridge(spark: SparkSession, tables_dir: str, at: str = DEFAULT_L
     return read_table(spark, path)
 
 
-PLAYER_GAME_BRIDGE_SQL = with_ctes(LATEST_LANDING_CTE, _EXTENDED_USER_SQL, f"""
+PLAYER_GAME_BRIDGE_SQL = with_ctes(LATEST_LANDING_CTE, EXTENDED_USER_SQL, f"""
 games AS ({_dense_sql('GameID, SystemID', 'GameKey')})""", body="""
 SELECT u.UserID::BIGINT AS UserID, g.GameKey, t.SystemID, t.Location
 FROM (SELECT DISTINCT Name, GameID, SystemID, Location FROM valid) t
@@ -292,7 +292,7 @@ fact AS (
     v.Location, strftime(v.RollDT, '%H:%M:%S') AS RollTime, v.Roll
   FROM (SELECT *, {ROLL_DT_SQL} AS RollDT FROM valid) v
 )"""
-FACT_ROLLS_BY_LOOKUP_SQL = with_ctes(LATEST_LANDING_CTE, _EXTENDED_CHARACTER_SQL, _EXTENDED_USER_SQL,
+FACT_ROLLS_BY_LOOKUP_SQL = with_ctes(LATEST_LANDING_CTE, _EXTENDED_CHARACTER_SQL, EXTENDED_USER_SQL,
                                      _CLASS_DIM_SQL, _DICE_DIM_SQL, _FACT_LOOKUP_SQL, body="SELECT * FROM fact")
 
 
@@ -305,7 +305,7 @@ def fact_rolls_by_join(spark: SparkSession, tables_dir: str, at: str = DEFAULT_L
 
 
 FACT_ROLLS_BY_JOIN_SQL = with_ctes(
-    LATEST_LANDING_CTE, _EXTENDED_USER_SQL, _DICE_DIM_SQL,
+    LATEST_LANDING_CTE, EXTENDED_USER_SQL, _DICE_DIM_SQL,
     "chars AS (" + _dense_sql("Class, Race", "CharacterID") + ")",
     "games AS (" + _dense_sql("GameID, SystemID", "GameKey") + ")", body=f"""
 SELECT v.RollDateTime, v.GameID AS Game, v.SystemID, CAST(strftime(v.RollDT, '%Y%m%d') AS INTEGER) AS DateID,
@@ -405,7 +405,7 @@ def reconcile_fact_with_silver(spark: SparkSession, tables_dir: str, at: str = D
 
 
 RECONCILE_FACT_WITH_SILVER_SQL = with_ctes(
-    LATEST_LANDING_CTE, _EXTENDED_CHARACTER_SQL, _EXTENDED_USER_SQL, _CLASS_DIM_SQL, _DICE_DIM_SQL,
+    LATEST_LANDING_CTE, _EXTENDED_CHARACTER_SQL, EXTENDED_USER_SQL, _CLASS_DIM_SQL, _DICE_DIM_SQL,
     _FACT_LOOKUP_SQL, body="""
 SELECT (SELECT count(*) FROM valid)::BIGINT AS silver_rows, count(*)::BIGINT AS fact_rows,
   count(*) FILTER (WHERE CharacterID IS NULL)::BIGINT AS missing_character,

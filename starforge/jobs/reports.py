@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs.common import DEFAULT_LOAD_TIME, load_time, source_table
-from starforge.jobs.gold import PLAYER_HISTORY_SCD2_SQL, _EXTENDED_USER_SQL, silver_rows
+from starforge.jobs.gold import PLAYER_HISTORY_SCD2_SQL, EXTENDED_USER_SQL, silver_rows
 from starforge.jobs.sql import LATEST_LANDING_CTE, ROLL_DT_SQL, with_ctes
 from starforge.operators.joins import attach_key
 from starforge.plans import gold
@@ -40,7 +40,7 @@ def player_current_profile(spark: SparkSession, tables_dir: str, at: str = DEFAU
 PLAYER_CURRENT_PROFILE_SQL = f"""
 WITH hist AS ({PLAYER_HISTORY_SCD2_SQL}),
 {LATEST_LANDING_CTE.strip()},
-{_EXTENDED_USER_SQL.strip()}
+{EXTENDED_USER_SQL.strip()}
 SELECT u.UserID::BIGINT AS UserID, h.name AS Name, h.race AS Race, h.class AS Class, h.FromDate AS Since
 FROM hist h LEFT JOIN users u ON u.Name IS NOT DISTINCT FROM h.name
 WHERE h.IsCurrent = 1"""

@@ -50,6 +50,32 @@ def version_starts(observations: DataFrame, entity: Sequence[str], tracked: Sequ
     return starts.filter(F.col("_first") | _changed(tracked, prev)).select(*entity, *tracked, ts)
 
 
+def _number_runs(df: DataFrame, within: Sequence[str], order: Sequence[F.Column], tracked: Sequence[str]) -> DataFrame:
+    """Add ``_run``: how many times ``tracked`` has changed so far, in ``order`` within each group."""
+    w = Window.partitionBy(*within).orderBy(*order)
+    previous = F.lag(F.struct(*tracked)).over(w)
+    changed = previous.isNull() | ~previous.eqNullSafe(F.struct(*tracked))
+    return df.withColumn("_new", changed.cast("int")).withColumn("_run", F.sum("_new").over(w)).drop("_new")
+
+
+def runs(observations: DataFrame, entity: Sequence[str], tracked: Sequence[str], ts: str, value: str,
+         bucket: str = "minute") -> DataFrame:
+    """Each maximal run of equal ``tracked`` values: its first ``ts``, its ``rows`` and the ``total`` of ``value``.
+
+    Observations are ordered as in ``version_starts``, and runs are found in the same two
+    passes: first within (entity, time bucket), where each run shrinks to one row, then
+    across these rows of an entity, whose runs are joined where they meet. So the rows
+    sorted together never grow with the volume of one entity. ``_run`` numbers an entity's runs.
+    """
+    entity, tracked = list(entity), list(tracked)
+    order = [F.col(ts).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tracked]]
+    local = observations.select(*entity, *tracked, ts, value).withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    local = (_number_runs(local, [*entity, "_bucket"], order, tracked).groupBy(*entity, "_bucket", "_run", *tracked)
+             .agg(F.min(ts).alias(ts), F.count("*").alias("rows"), F.sum(value).alias("total")).drop("_run", "_bucket"))
+    return (_number_runs(local, entity, order, tracked).groupBy(*entity, "_run", *tracked)
+            .agg(F.min(ts).alias(ts), F.sum("rows").alias("rows"), F.sum("total").alias("total")))
+
+
 def scd2(observations: DataFrame, entity: Sequence[str], tracked: Sequence[str], ts: str,
          key: str, from_col: str = "FromDate", to_col: str = "ToDate",
          current_col: str = "IsCurrent", bucket: str = "minute") -> DataFrame:

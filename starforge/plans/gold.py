@@ -7,18 +7,19 @@ per event identity (``plans.rolls.valid_rolls``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.times import date_key, time_of_day, two_digit_hour, two_digit_minute
 from starforge.operators.dimensions import DimensionSpec, load_dimension
-from starforge.operators.history import reload_history, scd2
+from starforge.operators.history import reload_history, runs, scd2
 from starforge.operators.joins import attach_key, join_on, lookup
 from starforge.operators.keys import assign_dense_keys
 from starforge.plans.rolls import IDENTITY, family_name, first_name, with_roll_time
 from starforge.session import checkpoint_root
 
 CHARACTER = DimensionSpec(("Class", "Race"), "CharacterID")
+PLAYER_CHARACTER = DimensionSpec(("Class", "Race", "Player"), "CharacterID")
 CLASS = DimensionSpec(("ClassName",), "ClassID")
 DICE = DimensionSpec(("Dice",), "DiceID")
 GAME = DimensionSpec(("Game", "SystemID"), "GameID")
@@ -65,6 +66,53 @@ def dim_user(silver: DataFrame, existing: DataFrame, at: Column) -> DataFrame:
     return load_dimension(silver, USER, existing, stamps(at))
 
 
+def dim_player_character(silver: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Characters of each player: members are (Class, Race, Player), ``Player`` being the player's name."""
+    named = silver.withColumn("Player", F.col("Name"))
+    return load_dimension(named, PLAYER_CHARACTER, existing).select("CharacterID", "Class", "Race", "Player")
+
+
+def dim_named_user(silver: DataFrame, existing: DataFrame, at: Column) -> DataFrame:
+    """The user dimension with ``FirstName`` and ``LastName``, the first two parts of every name."""
+    users = dim_user(silver, existing.drop("FirstName", "LastName"), at)
+    return users.withColumns({"FirstName": first_name(), "LastName": family_name()})
+
+
+def player_key(name: str | Column) -> Column:
+    """What different spellings of one player's name share: no outer spaces or tabs, and no capitals."""
+    return F.lower(F.btrim(F.col(name) if isinstance(name, str) else name, F.lit(" \t")))
+
+
+def with_survivors(users: DataFrame, silver: DataFrame) -> DataFrame:
+    """``UserID``, ``Name``, ``rolls`` and ``SurvivorID`` of every user: of one player's users the one with most rolls.
+
+    Ties go to the smallest key. A user without a name stands alone.
+    """
+    per_name = silver.groupBy("Name").agg(F.count("*").alias("rolls"))
+    counted = join_on(users.select("UserID", "Name"), per_name, ["Name"], "left").fillna(0, ["rolls"])
+    counted = counted.withColumn("_player", player_key("Name"))
+    best = counted.groupBy("_player").agg(F.max(F.struct("rolls", (-F.col("UserID")).alias("_id"))).alias("_best"))
+    return join_on(counted, best, ["_player"], "left").select(
+        F.col("UserID").cast("bigint"), "Name", "rolls", (-F.col("_best._id")).cast("bigint").alias("SurvivorID"))
+
+
+def class_changes(silver: DataFrame, bucket: str = "minute") -> DataFrame:
+    """Every change of a player's class with the number and average of the rolls in the stints before and after it.
+
+    Names and classes are compared without outer spaces and tabs or capitals; rolls without a
+    name, class or time are left out. Returning to an earlier class is a change too.
+    """
+    rolls = (with_roll_time(silver).where("Name IS NOT NULL AND Class IS NOT NULL AND RollDT IS NOT NULL")
+             .select(player_key("Name").alias("player"), player_key("Class").alias("class"), "RollDT", "Roll"))
+    stints = runs(rolls, ["player"], ["class"], "RollDT", "Roll", bucket)
+    stints = stints.withColumn("avg", F.col("total").cast("double") / F.col("rows"))
+    before = F.lag(F.struct("class", "rows", "avg")).over(Window.partitionBy("player").orderBy("_run"))
+    return stints.withColumn("old", before).where("old IS NOT NULL").select(
+        "player", F.col("old.class").alias("old_class"), F.col("class").alias("new_class"), F.col("RollDT").alias("changed_at"),
+        F.col("old.rows").alias("rolls_before"), F.col("old.avg").alias("avg_before"),
+        F.col("rows").alias("rolls_after"), F.col("avg").alias("avg_after"))
+
+
 def attribute_values(silver: DataFrame) -> DataFrame:
     """(attribute, value, number) rows of the seven attributes of every silver row."""
     exprs = {

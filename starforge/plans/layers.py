@@ -7,16 +7,17 @@ partitions and a batch rewrites only the dates it touches.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.times import two_digit_hour, two_digit_minute
 from starforge.operators.dedupe import latest_per_key
-from starforge.operators.merge import merge_by_content, upsert
+from starforge.operators.joins import join_on
+from starforge.operators.merge import apply_actions, merge_by_content, tag_actions, upsert
 from starforge.plans.rolls import EVENT_COLUMNS, IDENTITY, VERSION_ORDER, content_hash, family_name, first_name
-from starforge.plans.rolls import is_valid_roll, with_roll_time
+from starforge.plans.rolls import is_valid_roll, latest_versions, with_roll_time
 from starforge.sources.landing import LANDING_COLUMNS
 from starforge.sources.tables import append_missing, merge_partitions, partition_value, read_table
 
@@ -144,6 +145,63 @@ def load_silver_by_content(spark: SparkSession, path: str, bronze: DataFrame) ->
     append_missing(spark, path, silver_by_content_source(bronze), EVENT_COLUMNS, PARTITION)
 
 
+def tag_changes(bronze: DataFrame, changes: DataFrame) -> DataFrame:
+    """Tag each change (one per identity) ``delete`` for an invalid roll, ``insert`` for an identity bronze lacks, else ``update``."""
+    known = bronze.select(*IDENTITY).distinct().withColumn("_known", F.lit(True))
+    valid = F.coalesce(is_valid_roll(), F.lit(False))
+    tagged = tag_actions(join_on(changes, known, IDENTITY, "left"), valid & F.col("_known").isNull(), valid)
+    return tagged.fillna("delete", ["action"]).drop("_known")
+
+
+def apply_changes(spark: SparkSession, path: str, refused_path: str, tagged: DataFrame,
+                  permitted: Sequence[str] = ("insert", "update")) -> None:
+    """Keyed sink with two outputs: permitted changes go to the bronze table at ``path``, all others to ``refused_path``.
+
+    The bronze table has a column ``action``, which tells how a change last wrote a row. Only the
+    dates that permitted changes touch are rewritten. Applying the same changes again adds
+    nothing to either table.
+    """
+    allowed = F.col("action").isin(*permitted)
+    merge_partitions(spark, path, with_partition(tagged.where(allowed)), PARTITION,
+                     lambda target, rows: apply_actions(target, rows, IDENTITY, permitted))
+    append_missing(spark, refused_path, with_partition(tagged.where(~allowed)), [*LANDING_COLUMNS, "action"], PARTITION)
+
+
+def merge_feeds(feeds: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key from several feeds of equal columns, taken whole from the first feed that has the key.
+
+    Each feed holds one row per key (NULL matches NULL). ``feed`` names the only feed with the
+    key, or is ``both`` when more than one has it.
+    """
+    ranked = None
+    for place, (name, rows) in enumerate(feeds.items()):
+        part = rows.select(*keys, F.struct(F.lit(-place).alias("_place"), F.lit(name).alias("_feed"), F.struct(
+            *[c for c in rows.columns if c not in keys]).alias("_rest")).alias("_row"))
+        ranked = part if ranked is None else ranked.unionByName(part)
+    best = ranked.groupBy(*keys).agg(F.max("_row").alias("_row"), F.count("*").alias("_feeds"))
+    return best.select(*keys, "_row._rest.*", F.when(F.col("_feeds") > 1, "both").otherwise(F.col("_row._feed")).alias("feed"))
+
+
+def landing_account(landed: DataFrame) -> DataFrame:
+    """What became of the landed records of each processing day; every record counts once.
+
+    ``repeated`` records equal another in all landing columns, ``superseded`` ones lost to a
+    later version of their event, and of the winners some are ``invalid_roll`` or ``undated``; the
+    rest are ``loaded``. Losers are what is left of the distinct versions once the winners
+    are counted, so no event's versions are ever compared in one task.
+    """
+    day = F.substring("EventProcessedUtcTime", 1, 10).alias("landing_date")
+    versions = landed.groupBy(*LANDING_COLUMNS).agg(F.count("*").alias("copies"))
+    winners = with_roll_time(latest_versions(versions))
+    valid, dated = F.coalesce(is_valid_roll(), F.lit(False)), F.col("RollDT").isNotNull()
+    won = winners.groupBy(day).agg(F.count("*").alias("won"), F.count_if(~valid).alias("invalid_roll"),
+                                   F.count_if(valid & ~dated).alias("undated"), F.count_if(valid & dated).alias("loaded"))
+    all_versions = versions.groupBy(day).agg(F.sum("copies").alias("landed"), F.count("*").alias("versions"))
+    counts = join_on(all_versions, won, ["landing_date"], "left").fillna(0)
+    return counts.select("landing_date", "landed", (F.col("landed") - F.col("versions")).alias("repeated"),
+                         (F.col("versions") - F.col("won")).alias("superseded"), "invalid_roll", "undated", "loaded")
+
+
 def run_context(context: Mapping[str, str]) -> list[Column]:
     """Run-context strings as literal columns."""
     return [F.lit(v).alias(k) for k, v in context.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.hashing import row_fingerprint, row_hash
-from starforge.functions.json import is_json_object, json_fields, parse_payload
+from starforge.functions.json import decode_payload
 from starforge.functions.names import name_token
 from starforge.functions.times import parse_iso_local
 from starforge.operators.dedupe import latest_per_key
@@ -86,10 +86,7 @@ def decoded_messages(messages: DataFrame, extra_fields: dict[str, str] | None =
     """
     fields = dict(MESSAGE_FIELDS)
     fields.update(extra_fields or {})
-    v = parse_payload(F.col("value").cast("string"))
-    return messages.select("*", v.alias("_payload")).select(
-        *messages.columns, is_json_object(F.col("_payload")).alias("_is_object"),
-        *json_fields(F.col("_payload"), fields))
+    return messages.select("*", F.inline(decode_payload(F.col("value").cast("string"), fields, "_is_object")))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -54,11 +54,12 @@ def test_corrections_reach_the_report(spark, sf0001):
 
 def test_only_one_json_object_is_a_payload(spark):
     # Payloads made up for the test.
-    texts = ['{"Roll":3}', ' {"Roll":4} ', '{"Roll":3} junk', '{"Roll":4}{"Roll":5}', '{"Roll":6}] x', '{"Roll":1},"end"', '{"Roll":1,"Roll":2}']
+    texts = ['{"Roll":3}', ' {"Roll":4} ', '{"Roll":3} junk', '{"Roll":4}{"Roll":5}', '{"Roll":6}] x', '{"Roll":1},"end"', '{"Roll":6},"end"] junk',
+             '{"Roll":6},{"Roll":7}', '{"Roll":1,"Roll":2}']
     v = parse_payload(F.col("t"))
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
         is_json_object(v).alias("ok"), json_field(v, "Roll", "integer").alias("roll")).collect()
-    assert [(r.ok, r.roll) for r in rows] == [(True, 3), (True, 4), *[(False, None)] * 4, (True, 2)]
+    assert [(r.ok, r.roll) for r in rows] == [(True, 3), (True, 4), *[(False, None)] * 6, (True, 2)]
 
 
 @pytest.mark.parametrize("kind, a, b", [
