@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 2048  # documents that shape the tree
+SAMPLE = 2048  # documents that shape the tree, on average
 DEEPEST = 7  # halvings, so that about 16 of them are left in a leaf
 SLOTS_LOG2 = 12  # terms are hashed into so many slots
 
@@ -59,14 +59,11 @@ def main_direction(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return along @ rows - along.sum() * middle
 
 
-def grow(sample: list[np.ndarray], idf: np.ndarray, depth: int) -> TermTree:
-    """A tree of 2 ** ``depth`` leaves from the token ids of some documents."""
-    rng = np.random.default_rng(1)
-    dense = np.zeros((len(sample), 1 << SLOTS_LOG2), np.float32)
-    for row, ids in zip(dense, sample):
-        np.add.at(row, *weighted_terms(ids, idf))
+def grow(dense: np.ndarray, idf: np.ndarray) -> TermTree:
+    """A tree from the weighted terms of some documents, one row each."""
+    rng, depth = np.random.default_rng(1), DEEPEST
     directions, cuts = np.zeros((2 << depth, dense.shape[1]), np.float32), np.zeros(2 << depth)
-    members = {1: np.arange(len(sample))}
+    members = {1: np.arange(len(dense))}
     for node in range(1, 2 << depth):
         inside = members.pop(node)
         if len(inside) > 1:
@@ -77,44 +74,33 @@ def grow(sample: list[np.ndarray], idf: np.ndarray, depth: int) -> TermTree:
     return TermTree(idf, directions, cuts)
 
 
-def learn(docs: DataFrame, dtype: str, documents: int, groups: int) -> TermTree:
-    """A tree for ``docs`` that are to be cut into ``groups``.
+def sample_of(docs: DataFrame) -> DataFrame:
+    """About ``SAMPLE`` rows, however many ``docs`` has."""
+    return docs.sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1)
 
-    ``docs`` holds ``arrival``, a number of its own for each row, and ``ids``, the
-    token ids as bytes of ``dtype``. The document frequencies cover all rows.
+
+def learn(sample: DataFrame, dtype: str) -> TermTree:
+    """A tree for the token ids of some documents (column ``ids``, bytes of ``dtype``).
+
+    Terms are counted and weighted in the tasks; the driver gets one number for each term
+    and one short vector for each document, whatever their length.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spread = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                terms = np.unique(np.frombuffer(ids.as_buffer(), dtype))
-                if len(terms) and terms[-1] >= len(spread):
-                    spread = np.pad(spread, (0, int(terms[-1]) + 1 - len(spread)))
-                spread[terms] += 1
-        found = np.flatnonzero(spread)
-        yield pa.record_batch([pa.array(found, pa.int64()), pa.array(spread[found], pa.int64())], names=["term", "n"])
-
-    # At most one row for each entry of the vocabulary.
-    rows = docs.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    spread = np.zeros(max([r.term for r in rows], default=0) + 1)
-    spread[[r.term for r in rows]] = [r.n for r in rows]
-    idf = np.log1p((documents - spread + 0.5) / (spread + 0.5))
-    share = int(min(1.0, SAMPLE / max(1, documents)) * 1_000_000) + 1
-    chosen = docs.where(F.pmod(F.xxhash64("arrival"), F.lit(1_000_000)) < share).orderBy("arrival").select("ids")
-    sample = [np.frombuffer(r.ids, dtype) for r in chosen.collect()]
-    return grow(sample, idf, min(DEEPEST, (groups - 1).bit_length()))
-
-
-def with_place(docs: DataFrame, dtype: str, tree: TermTree) -> DataFrame:
-    """``docs`` with the columns ``leaf`` and ``position``."""
-    shared, ids = docs.sparkSession.sparkContext.broadcast(tree), docs.columns.index("ids")
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = [shared.value.place(np.frombuffer(x.as_buffer(), dtype)) for x in batch.column(ids)]
-            yield pa.record_batch([*batch.columns, pa.array([leaf for leaf, _ in places], pa.int64()),
-                                   pa.array([at for _, at in places], pa.float64())],
-                                  names=[*batch.schema.names, "leaf", "position"])
+            found = [np.unique(np.frombuffer(ids.as_buffer(), dtype)) for ids in batch.column(0)]
+            yield pa.record_batch([pa.array(np.concatenate(found).astype(np.int64))], names=["term"])
 
-    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(place, f"{types}, leaf long, position double")
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.zeros((batch.num_rows, 1 << SLOTS_LOG2), np.float32)
+            for row, ids in zip(rows, batch.column(0)):
+                np.add.at(row, *weighted_terms(np.frombuffer(ids.as_buffer(), dtype), idf))
+            yield pa.record_batch([pa.array([row.tobytes() for row in rows], pa.binary())], names=["weights"])
+
+    ids = sample.select("ids")
+    spread = np.zeros(np.iinfo(dtype).max + 1 if np.dtype(dtype).itemsize <= 2 else 1 << 20)
+    for term, documents in ids.mapInArrow(count, "term long").groupBy("term").count().collect():
+        spread[term] = documents
+    idf = np.log1p((sample.count() - spread + 0.5) / (spread + 0.5))
+    weights = [np.frombuffer(r.weights, np.float32) for r in ids.mapInArrow(weigh, "weights binary").collect()]
+    return grow(np.array(weights).reshape(-1, 1 << SLOTS_LOG2), idf)

@@ -30,6 +30,7 @@ SHARD_IDS = 4_000_000
 SHARD_DOCUMENTS = 1 << 15
 HEADROOM = 1.25  # partitions per full shard, as they differ in size and a cut leaves a small rest
 COMMON = 8  # a term in more than one of so many documents gets a row with all their weights
+RETURNED = 1024  # pieces that are handed on together
 K1, B = 1.2, 0.75  # BM25's usual term saturation and length normalisation
 
 Piece = tuple[int, int, int]  # document, first id, number of ids
@@ -39,31 +40,30 @@ class LexicalIndex:
     """BM25 postings over the distinct token ids of a shard's documents."""
 
     def __init__(self, docs: list[np.ndarray]):
-        self.docs, lengths = docs, np.array([len(d) for d in docs])
-        owner = np.repeat(np.arange(len(docs), dtype=np.uint64), lengths)
-        pairs = np.sort((np.concatenate(docs).astype(np.uint64) << np.uint64(16)) | owner)
-        first = np.flatnonzero(np.diff(pairs, prepend=pairs[:1] + np.uint64(1)))
-        seen = np.diff(first, append=len(pairs)).astype(np.float32)
-        pairs = pairs[first]
-        self.owner = (pairs & np.uint64(0xFFFF)).astype(np.int64)
-        terms = (pairs >> np.uint64(16)).astype(np.int64)
-        self.at = np.searchsorted(terms, np.arange(terms[-1] + 2))
-        spread = np.diff(self.at)
-        self.idf = np.log1p((len(docs) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
+        lengths, size = np.array([len(d) for d in docs]), len(docs)
+        found = [np.unique(d, return_counts=True) for d in docs]
+        self.until = np.cumsum([len(terms) for terms, _ in found])
+        self.terms = np.concatenate([terms for terms, _ in found])  # by document
+        order = np.argsort(self.terms, kind="stable")
+        self.owner = np.repeat(np.arange(size), np.diff(self.until, prepend=0))[order]  # by term, as all that follows
+        seen = np.concatenate([counts for _, counts in found])[order].astype(np.float32)
+        spread = np.bincount(self.terms)
+        self.at = np.append(0, np.cumsum(spread))
+        idf = np.log1p((size - spread + 0.5) / (spread + 0.5)).astype(np.float32)
         damp = K1 * (1 - B + B * lengths / lengths.mean()).astype(np.float32)
-        self.weight = self.idf[terms] * seen * (K1 + 1) / (seen + damp[self.owner])
+        self.weight = np.repeat(idf, spread) * seen * (K1 + 1) / (seen + damp[self.owner])
 
-        common = np.flatnonzero(spread * COMMON > len(docs))
+        common = np.flatnonzero(spread * COMMON > size)
         self.row = np.full(len(spread), -1)
         self.row[common] = np.arange(len(common))
-        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        self.rows = np.zeros((len(common), size), np.float32)
         for row, term in zip(self.rows, common):
             span = slice(self.at[term], self.at[term + 1])
             row[self.owner[span]] = self.weight[span]
 
     def scores(self, doc: int) -> np.ndarray:
         """Every document's score for all distinct terms of ``doc``."""
-        terms = np.unique(self.docs[doc])
+        terms = self.terms[self.until[doc - 1] if doc else 0:self.until[doc]]
         row = self.row[terms]
         asked = np.zeros(len(self.rows), np.float32)
         asked[row[row >= 0]] = 1
@@ -138,13 +138,22 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. With
     ``with_ids`` the ids follow as ``ids``.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         encoder = id_encoder(tokenizer_path)
         end = np.array([end_id], encoder.dtype)
         for batch in batches:
-            ids = [np.concatenate([encoder.encode(text), end]) for text in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
-                                   pa.array([len(x) for x in ids], pa.int64())], names=["doc_id", "ids", "n_ids"])
+            yield batch, [np.concatenate([encoder.encode(text), end]) for text in batch.column(1).to_pylist()]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids in encoded(batches):
+            yield pa.record_batch([pa.array([x.tobytes() for x in ids], pa.binary())], names=["ids"])
+
+    def encode_and_sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, ids in encoded(batches):
+            leaves, positions = zip(*[tree.value.place(x) for x in ids]) if ids else ((), ())
+            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64()),
+                                   pa.array(leaves, pa.int64()), pa.array(positions, pa.float64())],
+                                  names=["doc_id", "ids", "n_ids", "leaf", "position"])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
         rows, held = [], 0
@@ -163,6 +172,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
         return [doc_id for _, doc_id, _ in rows], [ids for *_, ids in rows]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        id_encoder.cache_clear()  # the worker may have encoded before; a shard needs the room
         sequence = TaskContext.get().partitionId() << 32
         head = next(batches, None)
         if head is None:
@@ -172,6 +182,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
         for names, docs in shards(chain([head], batches)):
             rows = []
             for pieces in pack_shard(docs, window, names):
+                if len(rows) >= RETURNED:
+                    yield as_batch(rows, layout)
+                    rows = []
                 offset = 0
                 for doc, at, n in pieces:
                     ids = docs[doc][at:at + n].astype("<u4")
@@ -179,19 +192,23 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
                     rows.append((*row, ids) if with_ids else row)
                     offset += n
                 sequence += 1
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), layout)], schema=layout)
+            yield as_batch(rows, layout)
+
+    def as_batch(rows: list[tuple], layout: pa.Schema) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), layout)], schema=layout)
 
     docs = docs.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
     fields = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = f"doc_id {key}, " + ", ".join(f"`{f}` long" for f in fields) + ", ids array<long>" * with_ids
     dtype = id_encoder(tokenizer_path).dtype.str
-    encoded = stored(docs.mapInArrow(encode, f"doc_id {key}, ids binary, n_ids long")
-                     .withColumn("arrival", F.monotonically_increasing_id()), "packing-ids")
-    documents, total = encoded.agg(F.count("*"), F.coalesce(F.sum("n_ids"), F.lit(0))).first()
+    sample = stored(lexical_order.sample_of(docs).mapInArrow(encode, "ids binary"), "packing-sample")
+    tree = docs.sparkSession.sparkContext.broadcast(lexical_order.learn(sample, dtype))
+    placed = stored(docs.mapInArrow(encode_and_sort, f"doc_id {key}, ids binary, n_ids long, leaf long, position double")
+                    .withColumn("arrival", F.monotonically_increasing_id()), "packing-ids")
+    documents, total = placed.agg(F.count("*"), F.coalesce(F.sum("n_ids"), F.lit(0))).first()
     parts = max(1, ceil(HEADROOM * max(total / SHARD_IDS, documents / SHARD_DOCUMENTS)))
-    encoded = encoded.select("arrival", "doc_id", "ids")
-    placed = lexical_order.with_place(encoded, dtype, lexical_order.learn(encoded, dtype, documents, parts))
     # The arrival splits documents of the same place, however many they are.
     by_place = ["leaf", "position", "arrival"]
-    return placed.repartitionByRange(parts, *by_place).sortWithinPartitions(*by_place).mapInArrow(place, schema)
+    return (placed.select("arrival", "doc_id", "ids", "leaf", "position").repartitionByRange(parts, *by_place)
+            .sortWithinPartitions(*by_place).mapInArrow(place, schema))
