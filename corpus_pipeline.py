@@ -14,8 +14,8 @@ from starforge.llm.queries import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is recognised; texts without letters go."""
-    return language.keep_identified(docs, language.learn(docs))
+    """Keep the documents in a language of the table; noise and texts without letters go."""
+    return language.keep_identified(docs, language.learn(docs, reject=True))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from starforge.operators.keys import assign_sparse_keys, max_key
 from starforge.plans import gold
 from starforge.plans.rolls import IDENTITY, valid_rolls
 from starforge.session import new_work_dir
-from starforge.sources.tables import append_missing, read_table, replace_table
+from starforge.sources.tables import append_missing, read_table, replace_table, table_exists
 
 
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,14 +245,23 @@ SELECT (row_number() OVER (ORDER BY name ASC NULLS FIRST, FromDate, race NULLS F
 FROM versions""")
 
 
-def player_game_bridge(spark: SparkSession, tables_dir: str, at: str = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Bridge of users, games and locations with the user and game surrogates."""
+def player_game_bridge(spark: SparkSession, tables_dir: str, at: str = DEFAULT_LOAD_TIME, work: str | None = None) -> DataFrame:
+    """Bridge of users, games and locations with the user and game surrogates.
+
+    Users, games and the bridge are stored in ``work``. A later run there keeps all keys and adds only new tuples.
+    """
+    work = work or new_work_dir(spark, "bridge")
     silver = silver_rows(spark, tables_dir)
-    users = gold.dim_user(silver, source_table(spark, tables_dir, "user_dim"), load_time(at))
-    path = f"{new_work_dir(spark, 'bridge')}/bridge"
-    bridge = gold.bridge(silver, users, gold.dim_game(silver))
-    append_missing(spark, path, bridge, ["UserID", "GameKey", "SystemID", "Location"])
-    return read_table(spark, path)
+
+    def previous(name: str) -> DataFrame | None:
+        return read_table(spark, f"{work}/{name}") if table_exists(spark, f"{work}/{name}") else None
+
+    known = previous("user") or source_table(spark, tables_dir, "user_dim")
+    users = replace_table(spark, gold.dim_user(silver, known, load_time(at)), f"{work}/user")
+    games = replace_table(spark, gold.dim_game(silver, previous("game")), f"{work}/game")
+    bridge = gold.bridge(silver, users, games)
+    append_missing(spark, f"{work}/bridge", bridge, bridge.columns)
+    return read_table(spark, f"{work}/bridge")
 
 
 PLAYER_GAME_BRIDGE_SQL = with_ctes(LATEST_LANDING_CTE, EXTENDED_USER_SQL, f"""

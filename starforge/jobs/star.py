@@ -29,14 +29,13 @@ def merge_fact(spark: SparkSession, path: str, fact: DataFrame) -> DataFrame:
     return read_table(spark, path).select(*fact.columns)
 
 
-
 def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None = None) -> DataFrame:
     """Every gold dimension from one silver read, then every fact from the stored dimensions.
 
-    Every keyed dimension and the history extend their stored state, so keys in
-    stored facts stay right; the
-    lookup fact is merged insert-only on event identity into a date-partitioned
-    table, the other facts are refreshed. Each stage appends a run-log row.
+    Every keyed dimension, the bridge and the history extend their stored state, so keys in
+    stored facts stay right. The lookup fact is merged insert-only on event identity into a
+    date-partitioned table; the other facts are refreshed. So after a correction the lookup
+    fact keeps the old roll, while the others take the new one. Each stage appends a run-log row.
     """
     work = work or new_work_dir(spark, "gold-star")
     log = f"{work}/run_log"
@@ -67,7 +66,8 @@ def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None =
     everyone = silver if history is None else silver.select("Name").union(history.select("name"))
     store(gold.player_history(silver) if history is None else gold.refresh_player_history(history, silver, everyone),
           "player_history")
-    store(gold.bridge(silver, users, games), "bridge")
+    bridge = gold.bridge(silver, users, games)
+    append_missing(spark, f"{dims}/bridge", bridge, bridge.columns)
     span = dates.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi")).first()
     if span["lo"] is not None:
         store(dim_calendar(spark, span["lo"], span["hi"]), "calendar")

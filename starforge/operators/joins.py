@@ -41,17 +41,39 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str,
     return out.drop(*[f"_r_{rc}" for _, rc in pairs])
 
 
+def spread_hot_keys(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str, str],
+                    share: float = 0.01) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a column ``_copy`` to join on as well, so that no key's rows meet in one task.
+
+    A key with ``share`` or more of all rows of ``df`` is cut into parts of about that size,
+    and its rows in ``dim`` are repeated for each part. At most 1 / ``share`` keys are hot, so their
+    list is small enough to broadcast whatever the size of ``df``.
+    """
+    pairs = _pairs(on)
+    enough = max(df.count() * share, 1)
+    counts = df.groupBy(*[lc for lc, _ in pairs]).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= enough)
+    hot = F.broadcast(counts.withColumn("_parts", F.ceil(F.col("_rows") / enough)).drop("_rows"))
+    parts = F.coalesce("_parts", F.lit(1))
+    left = join_on(df, hot, [lc for lc, _ in pairs], "left").withColumn("_copy", F.pmod(F.xxhash64(*df.columns), parts))
+    right = join_on(dim, hot, {rc: lc for lc, rc in pairs}, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.drop("_parts"), right.drop("_parts")
+
+
 def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str, str], key: str,
-           pick: str = "min", null_safe: bool = True, alias: str | None = None) -> DataFrame:
+           pick: str = "min", null_safe: bool = True, alias: str | None = None, spread: bool = False) -> DataFrame:
     """Attach one key per row from ``dim``; rows never multiply and unmatched rows stay.
 
     The dimension is first reduced to one key per natural key (the smallest or
-    largest), then left-joined.
+    largest), then left-joined. With ``spread`` frequent values are spread over several
+    tasks (``spread_hot_keys``), which costs one count of ``df``.
     """
     pairs = _pairs(on)
     agg = F.min(key) if pick == "min" else F.max(key)
     reduced = dim.groupBy(*[rc for _, rc in pairs]).agg(agg.alias(alias or key))
-    return join_on(df, reduced, on, "left", null_safe)
+    if not spread:
+        return join_on(df, reduced, on, "left", null_safe)
+    left, right = spread_hot_keys(df, reduced, on)
+    return join_on(left, right, {**dict(pairs), "_copy": "_copy"}, "left", null_safe).drop("_copy")
 
 
 def attach_key(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str, str],

@@ -255,7 +255,7 @@ def fact_by_lookup(silver: DataFrame, characters: DataFrame, users: DataFrame, c
     f = lookup(f, characters, ["Class", "Race"], "CharacterID", pick="max")
     f = lookup(f, classes, {"Class": "ClassName"}, "ClassID", pick="max")
     f = lookup(f, dice, ["Dice"], "DiceID", pick="max")
-    f = lookup(f, users, ["Name"], "UserID", pick="max")
+    f = lookup(f, users, ["Name"], "UserID", pick="max", spread=True)
     return f.select(*IDENTITY, F.col("CharacterID").cast("bigint"), F.col("ClassID").cast("bigint"),
                     date_key("RollDT").alias("DateID"), F.col("DiceID").cast("bigint"),
                     F.col("UserID").cast("bigint"), "Location", time_of_day("RollDT").alias("RollTime"), "Roll")
@@ -279,7 +279,7 @@ def fact_any_match(silver: DataFrame, characters: DataFrame, users: DataFrame, d
                    games: DataFrame) -> DataFrame:
     """Optional user, dice and character keys (any one match, never multiplying rows), required game key."""
     f = with_roll_time(silver)
-    f = lookup(f, users, ["Name"], "UserID", pick="min", null_safe=False)
+    f = lookup(f, users, ["Name"], "UserID", pick="min", null_safe=False, spread=True)
     f = lookup(f, dice, ["Dice"], "DiceID", pick="min")
     f = lookup(f, characters, ["Class", "Race"], "CharacterID", pick="min", null_safe=False)
     g = games.select(F.col("Game").alias("GameID"), "SystemID", F.col("GameID").alias("GameKey"))

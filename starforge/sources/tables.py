@@ -10,7 +10,6 @@ idempotent, so rerunning an interrupted one converges to the same state.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -20,34 +19,40 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
-def _fs(spark: SparkSession, path: str):
+# Tables that this process wrote in full, so that it may remove their older states.
+_written: set[str] = set()
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (its commit marker or files)."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    """True when ``path`` holds a written table: its commit marker, a partition or a data file."""
+    fs, p = file_system(spark, path)
+    names = [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+    return any(n == "_SUCCESS" or "=" in n or not n.startswith(("_", ".")) for n in names)
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this process created in the same run."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
 def mark_done(spark: SparkSession, folder: str, name: str) -> None:
     """Record a finished step as an empty marker file (no Spark job)."""
-    fs, p = _fs(spark, f"{folder.rstrip('/')}/{name}.done")
+    fs, p = file_system(spark, f"{folder.rstrip('/')}/{name}.done")
     fs.create(p, True).close()
 
 
 def done_marks(spark: SparkSession, folder: str) -> set[str]:
     """Names of the steps recorded by ``mark_done`` in ``folder``."""
-    fs, p = _fs(spark, folder)
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return set()
     names = [st.getPath().getName() for st in fs.listStatus(p)]
@@ -93,6 +98,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    if mode == "overwrite" and not only_written:
+        _written.add(path)
 
 
 def create_empty(spark: SparkSession, path: str, schema: T.StructType,
@@ -102,35 +109,35 @@ def create_empty(spark: SparkSession, path: str, schema: T.StructType,
         write_table(spark.createDataFrame([], schema), path, "overwrite", partition_by)
 
 
-def _local_form(p: str) -> str:
-    return re.sub(r"^file:/*", "/", p).rstrip("/")
-
-
-def reads_path(df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` scans ``path`` or a folder below it; neither data nor file lists are read."""
-    root = _local_form(path) + "/"
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    scans = [leaves.apply(i) for i in range(leaves.size())]
-    for scan in scans:
-        if scan.getClass().getSimpleName() == "LogicalRelation" and "HadoopFs" in scan.relation().getClass().getSimpleName():
-            roots = scan.relation().location().rootPaths()
-            if any((_local_form(roots.apply(i).toString()) + "/").startswith(root) for i in range(roots.size())):
-                return True
-    return False
+def _set_aside(spark: SparkSession, folder: str, table: str) -> str:
+    """Move ``folder`` out of the table to a new folder beside it, and return that."""
+    fs, source = file_system(spark, folder)
+    aside = f"{table.rstrip('/')}__before_{uuid.uuid4().hex[:8]}"
+    if not fs.rename(source, file_system(spark, aside)[1]):
+        raise OSError(f"cannot move {folder} to {aside}")
+    return aside
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Full refresh. When ``df`` reads ``path`` itself the new state is staged first."""
-    if not reads_path(df, path):
-        write_table(df, path, "overwrite", partition_by)
-        return read_table(spark, path)
-    staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:8]}"
+    """Full refresh: write the new state beside the table, then swap the folders.
+
+    ``df`` may read the table itself, and a write that fails leaves the table as it was. An
+    older state that this process did not write stays as ``<path>__before_<id>``, for its
+    owner to remove.
+    """
+    staging = f"{path.rstrip('/')}__next_{uuid.uuid4().hex[:8]}"
     write_table(df, staging, "overwrite", partition_by)
-    staged = spark.read.parquet(staging)
-    # A static overwrite replaces the whole folder, also partitions that got no rows.
-    write_table(staged, path, "overwrite", partition_by)
-    remove_own_path(spark, staging)
+    _written.discard(staging)
+    fs, target = file_system(spark, path)
+    aside = _set_aside(spark, path, path) if fs.exists(target) else None
+    if not fs.rename(file_system(spark, staging)[1], target):
+        if aside:
+            fs.rename(file_system(spark, aside)[1], target)
+        raise OSError(f"cannot move {staging} to {path}")
+    if aside and path in _written:
+        remove_own_path(spark, aside)
+    _written.add(path)
     return read_table(spark, path)
 
 
@@ -229,7 +236,9 @@ def _balanced(df: DataFrame, partition_col: str | None) -> DataFrame:
 
 def _drop_partition(spark: SparkSession, path: str, col: str, value) -> None:
     name = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    remove_own_path(spark, f"{path.rstrip('/')}/{col}={name}")
+    aside = _set_aside(spark, f"{path.rstrip('/')}/{col}={name}", path)
+    if path in _written:
+        remove_own_path(spark, aside)
 
 
 def log_stage(spark: SparkSession, log_path: str, stage: str, at: str,

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.merge import delete_rows, insert_missing
@@ -16,6 +17,7 @@ from starforge.sources.tables import (
     read_table,
     register_external,
     replace_table,
+    table_exists,
     truncate_table,
     write_table,
 )
@@ -58,8 +60,6 @@ def test_external_table_and_layers(spark):
 
 
 def test_initial_flag_replaces_and_merge_flag_needs_a_table(spark):
-    import pytest
-
     path = tempfile.mkdtemp(prefix="tbl-") + "/t"
     df = spark.createDataFrame([(i, i % 3) for i in range(9)], "id bigint, d int")
     write_table(df, path, "overwrite", ["d"])
@@ -70,14 +70,40 @@ def test_initial_flag_replaces_and_merge_flag_needs_a_table(spark):
         merge_partitions(spark, path + "_none", first, "d", lambda t, s: t, initial=False)
 
 
-def test_replace_detects_self_reads(spark):
-    from starforge.sources.tables import reads_path
+def test_failed_refresh_keeps_the_old_table(spark, tmp_path):
+    path = f"{tmp_path}/t"
+    replace_table(spark, spark.range(5), path)
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        replace_table(spark, broken, path)
+    assert read_table(spark, path).count() == 5
+    assert replace_table(spark, spark.range(3), path).count() == 3
 
-    path = tempfile.mkdtemp(prefix="tbl-") + "/t"
-    write_table(spark.createDataFrame([(1,)], "id bigint"), path)
-    assert reads_path(read_table(spark, path), path)
-    assert not reads_path(read_table(spark, path), path + "x")
-    assert not reads_path(spark.range(3), path)
+
+def test_refresh_removes_only_states_of_its_own_process(spark, tmp_path):
+    path = f"{tmp_path}/t"
+    spark.range(4).write.parquet(path)
+    replace_table(spark, spark.range(1), path)
+    replace_table(spark, spark.range(2), path)
+    older = [name for name in os.listdir(tmp_path) if "__before_" in name]
+    assert len(older) == 1 and spark.read.parquet(f"{tmp_path}/{older[0]}").count() == 4
+    assert read_table(spark, path).count() == 2
+
+
+def test_only_written_tables_exist(spark, tmp_path):
+    (tmp_path / "t" / "_temporary").mkdir(parents=True)
+    assert not table_exists(spark, f"{tmp_path}/t") and not table_exists(spark, f"{tmp_path}/none")
+    write_table(spark.range(2).withColumn("_d", F.lit(1)), f"{tmp_path}/t", "append", ["_d"])
+    assert table_exists(spark, f"{tmp_path}/t")
+
+
+def test_run_log_keeps_the_order_of_stages(spark, sf0001, tmp_path, monkeypatch):
+    from starforge.jobs import layers
+
+    monkeypatch.setattr(layers, "new_work_dir", lambda spark, name: str(tmp_path))
+    layers.refresh_bronze_slice(spark, sf0001)
+    log = sorted((tmp_path / "run_log").glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+    assert [r.layer for f in log for r in spark.read.parquet(str(f)).collect()] == ["before raw", "raw", "bronze"]
 
 
 def test_partition_value_day_and_hour(spark):
