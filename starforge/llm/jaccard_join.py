@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -27,7 +27,8 @@ GROUPS = 256  # coordinates of a point
 LEAF = 32  # points in a box of the tree
 RARITY_SLOTS = 1 << 20
 BUCKET_ROWS = 4096  # rows that one search for candidates holds
-BLOCK_SHINGLES = 4_000_000  # shingles that one exact comparison holds
+EXACT_SIZES, BAND = 48, 1.04  # set sizes below the first count singly, others in bands of this ratio
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 4_000_000, 1 << 14  # what one exact comparison holds
 MIXING_ROUNDS = 3
 
 
@@ -180,10 +181,40 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
         yield tuple(np.concatenate(x) for x in zip(*kept))
 
 
+def _counted(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` whose ``token`` others have too, with the number of its ``members``."""
+    return stored(rows.withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1"), name)
+
+
+def by_size(shared: DataFrame, percent: int) -> DataFrame:
+    """``shared`` with a token for each size that a similar set may have.
+
+    The rarest shingles among which two similar sets must meet are fewer the closer their
+    sizes are: ``n`` less the overlap that both sizes need, plus one. So a document keeps a shingle only for
+    the sizes of partners for which its ``place`` by rarity is early enough, and pages made from one template, which
+    differ in more than that, no longer meet at all.
+    """
+    def band(size: Column) -> Column:
+        return F.when(size < EXACT_SIZES, size).otherwise(
+            EXACT_SIZES + F.floor(F.log(size / EXACT_SIZES) / float(np.log(BAND)))).cast("long")
+
+    def smallest(band: Column) -> Column:
+        return F.when(band < EXACT_SIZES, band).otherwise(F.floor(EXACT_SIZES * F.pow(F.lit(BAND), band - EXACT_SIZES)))
+
+    least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("n") * 100 / percent)
+    partners = shared.withColumn("partner", F.explode(F.sequence(band(least), band(most))))
+    overlap = F.ceil(percent * (F.col("n") + F.greatest(smallest(F.col("partner")), least)) / (100 + percent))
+    keyed = (partners.where(F.col("place") <= F.col("n") - overlap).withColumn("own", band(F.col("n")))
+             .withColumn("token", F.xxhash64("token", F.least("own", "partner"), F.greatest("own", "partner"))))
+    same = Window.partitionBy("token")  # documents of one size only meet under the token for two of that size
+    met = keyed.withColumn("both", (F.col("own") == F.col("partner")) | (F.min("own").over(same) < F.max("own").over(same)))
+    return met.where("both").select("token", "doc_id")
+
+
 def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
     """Groups that hold all links between documents: ``node``, ``root``.
 
-    ``classes`` holds ``first_id``, ``rare`` and ``point`` of every distinct shingle set.
+    ``classes`` holds ``first_id``, ``n_shingles``, ``rare`` and ``point`` of every distinct shingle set.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets, ids, points in _whole_buckets(batches):
@@ -198,16 +229,17 @@ def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
                 pairs += [(int(own[i]), int(own[j])) for i, j in forest(points[at:at + n], np.arange(n), percent)]
             yield _edges(pairs)
 
-    shared = stored(classes.select(F.explode("rare").alias("token"), F.col("first_id").alias("doc_id"))
-                    .withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1"), "shared")
+    shared = _counted(classes.select(F.posexplode("rare").alias("place", "token"), F.col("first_id").alias("doc_id"),
+                                     F.col("n_shingles").alias("n")), "shared")
+    crowded = _counted(by_size(shared.where(F.col("members") > BUCKET_ROWS), percent), "shared-by-size")
     # Similar documents share many rare shingles; the same members are looked at once.
-    members = (shared.where(F.col("members") <= BUCKET_ROWS).groupBy("token")
+    members = (shared.select(*crowded.columns).union(crowded).where(F.col("members") <= BUCKET_ROWS).groupBy("token")
                .agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct())
     near = (members.select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("first_id"))
             .join(classes.select("first_id", "point"), "first_id").select("bucket", "first_id", "point")
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a long, b long"))
-    # The members of a larger bucket stay together unseen; the exact comparison splits them.
-    crowded = shared.where(F.col("members") > BUCKET_ROWS)
+    # The members of a bucket that is still larger stay together unseen; the exact comparison splits them.
+    crowded = crowded.where(F.col("members") > BUCKET_ROWS)
     heads = crowded.groupBy("token").agg(F.min("doc_id").alias("b"))
     return connected(near.union(crowded.join(heads, "token").select("doc_id", "b")))
 
@@ -241,7 +273,8 @@ def exact_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) ->
 
     members = docs.join(groups.withColumnRenamed("node", "doc_id"), "doc_id").select("root", "doc_id", "text")
     sets = stored(members.mapInArrow(shingled, "root long, doc_id long, n long, shingles binary"), "shingles")
-    blocks = stored(sets.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")), "blocks")
+    blocks = stored(sets.groupBy("root").agg(F.ceil(F.greatest(
+        F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks")), "blocks")
     sets = sets.join(blocks, "root")
     small = sets.where("blocks <= 1").withColumns({"block": F.lit(0), "own": F.col("doc_id")})
     found = stored(links(small), "links")
@@ -282,20 +315,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     smallest id reachable by links. ``docs`` holds an integer ``doc_id`` and
     ``text``. A text with fewer words is one run; a NULL text or one without
     words has no shingles and no links. Rows with a NULL id have a NULL
-    component; rows that repeat an id count as one document, linked by any of them.
+    component; rows that repeat an id are each judged by their own text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(sketches(docs, words, percent), "sketches")
     # One document stands for all that have the same set.
     classes = stored(sets.where("set_key is not null and doc_id is not null").groupBy("set_key")
                      .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
-                          F.first("rare").alias("rare"), F.first("point").alias("point")), "classes")
+                          *[F.first(c).alias(c) for c in ("n_shingles", "rare", "point")]), "classes")
     groups = stored(candidate_groups(classes, percent), "groups")
     roots = connected(exact_links(docs, groups, words, percent))
     found = stored(classes.join(roots, F.col("first_id") == F.col("node"), "left").where("copies > 1 or root is not null")
                    .select("set_key", F.coalesce("root", "first_id").alias("root")), "found")
     return (sets.join(found, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id")))
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
