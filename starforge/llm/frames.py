@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import RecordBatch
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.session import new_work_dir
@@ -38,6 +40,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merged(parts: DataFrame, merge: Callable[[Iterator[RecordBatch]], Iterator[RecordBatch]], name: str,
+           at_once: int = 32) -> Row | None:
+    """The single row that is left when ``merge`` turns the rows of a task into one, ``at_once`` rows at a time.
+
+    ``merge`` is a ``mapInArrow`` function from and to the columns of ``parts``. Each level is
+    stored, so neither a task nor the driver ever holds more than a few rows. None without rows.
+    """
+    parts = stored(parts, name)
+    while (left := parts.count()) > 1:
+        parts = stored(parts.repartition(ceil(left / at_once)).mapInArrow(merge, parts.schema), name)
+    return parts.first()
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than white space; 0 for NULL."""
     marks = F.regexp_replace(F.regexp_replace(text, WORD, "x"), SPACE, "")

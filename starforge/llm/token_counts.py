@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.encoding import PieceCounter, piece_counter
+from starforge.llm.frames import merged
 
 FREQUENT = 50_000
 COUNTED = 8  # chunks that a task counts at once, as a multiple of those it reports
@@ -33,9 +34,9 @@ def most_frequent(seen: Counter[str], size: int) -> Counter[str]:
 def frequent_chunks(docs: DataFrame, model_path: str, size: int = FREQUENT) -> dict[str, int]:
     """Token counts of about the ``size`` most frequent chunks of all texts.
 
-    Every task sums up its texts in a bounded table of counts, and these are
-    merged. The result holds at most ``size`` entries and only saves work:
-    token counts do not depend on it.
+    Every task sums up its texts in a bounded table of counts. Whole tables, never
+    single chunks, are then merged a few at a time until one is left. The result only
+    saves work: token counts do not depend on it.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -44,15 +45,25 @@ def frequent_chunks(docs: DataFrame, model_path: str, size: int = FREQUENT) -> d
                 seen.update([c for c in PieceCounter.split(text) if len(c) <= 64])
                 if len(seen) > COUNTED * size:
                     seen = most_frequent(seen, size)
+        yield summary(seen)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for chunks, counts in zip(*[column.to_pylist() for column in batch.columns]):
+                for chunk, n in zip(chunks, counts):
+                    seen[chunk] += n
+        yield summary(seen)
+
+    def summary(seen: Counter[str]) -> pa.RecordBatch:
         top = most_frequent(seen, size)
-        yield pa.record_batch([pa.array(list(top), pa.string()), pa.array(list(top.values()), pa.int64())],
-                              names=["chunk", "n"])
+        return pa.record_batch([pa.array([list(top)], pa.list_(pa.string())), pa.array([list(top.values())], pa.list_(pa.int64()))],
+                               names=["chunks", "counts"])
 
-    rows = (docs.where("text <> ''").select("text").mapInArrow(count, "chunk string, n long")
-            .groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1")
-            .orderBy(F.desc("n"), "chunk").limit(size).collect())
+    tables = docs.where("text <> ''").select("text").mapInArrow(count, "chunks array<string>, counts array<long>")
+    found = merged(tables, add, "frequent-chunks")
     counter = piece_counter(model_path)
-    return {r.chunk: counter.seen[r.chunk] for r in rows}
+    return {c: counter.seen[c] for c, n in zip(found["chunks"], found["counts"]) if n > 1} if found else {}
 
 
 def token_counts(docs: DataFrame, model_path: str, limit: int) -> DataFrame:

@@ -10,7 +10,6 @@ Only sums and factors, never vectors, leave the tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.bidiagonal import right_vectors
-from starforge.llm.frames import stored
+from starforge.llm.frames import merged, stored
 
 STEPS, ORIGIN = 64, 1_000_000  # grid steps in one unit, and the grid position of 0
 LARGEST = 2.0 ** 40  # beyond this, sums of grid positions would not be exact
 BLOCK = 1 << 20  # numbers in the block of rows that one decomposition takes
-MERGED = 32  # factors that one task merges
 NO_SPREAD = 1e-24  # share of the largest variance up to which a component is rounding noise
 
 
@@ -66,10 +64,8 @@ def fitted(distinct: DataFrame, width: int, count: int) -> tuple[int, np.ndarray
         factors = (np.frombuffer(f, float).reshape(width, width) for b in batches for f in b.column(0).to_pylist())
         yield pa.record_batch([pa.array([triangle(factors, width).tobytes()])], names=["factor"])
 
-    factors = stored(distinct.select("x").mapInArrow(reduce, "factor binary"), "whitening-factors")
-    while (left := factors.count()) > 1:
-        factors = stored(factors.repartition(ceil(left / MERGED)).mapInArrow(merge, "factor binary"), "whitening-factors")
-    values, directions = right_vectors(np.frombuffer(factors.first()["factor"], float).reshape(width, width), count)
+    factor = merged(distinct.select("x").mapInArrow(reduce, "factor binary"), merge, "whitening-factors")["factor"]
+    values, directions = right_vectors(np.frombuffer(factor, float).reshape(width, width), count)
     return rows, total, values / rows, directions
 
 
