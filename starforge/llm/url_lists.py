@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import spread_hot_keys
+
 
 def host(url: Column) -> Column:
     """Lower-case host of a URL, without user, port or final dot; NULL if there is none."""
@@ -32,19 +34,24 @@ def intervals(entries: DataFrame) -> DataFrame:
 def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each capture was blocked when it was fetched.
 
-    ``captures`` holds ``page_id``, ``url`` and ``fetched_at``. One row per distinct capture: those columns,
+    ``captures`` holds ``page_id``, ``url`` and ``fetched_at``. One row per row, repeated ones too: those columns,
     ``domain`` and ``listed_at`` of the deciding entry (NULL without one) and ``blocked``. A capture without
     a host or fetch time matches nothing and is not blocked.
     """
     labels = F.split(host(F.col("url")), r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    asked = captures.select("page_id", "url", "fetched_at", F.explode_outer(
+    capture = ["page_id", "url", "fetched_at", "copies"]
+    distinct = captures.groupBy(*capture[:3]).agg(F.count("*").alias("copies"))
+    asked = distinct.select(*capture, F.explode_outer(
         F.when(F.col("url").isNotNull() & host(F.col("url")).isNotNull(), parents)).alias("asked"))
-    active = ((F.col("asked") == F.col("domain")) & (F.col("fetched_at") >= F.col("valid_from"))
+    # Nearly every capture asks for one of a few top-level domains.
+    asked, known = spread_hot_keys(asked, intervals(entries), {"asked": "domain"})
+    known = known.withColumnRenamed("_copy", "_part")
+    active = ((F.col("asked") == F.col("domain")) & (F.col("_copy") == F.col("_part")) & (F.col("fetched_at") >= F.col("valid_from"))
               & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
     deciding = F.max(F.when(F.col("domain").isNotNull(), F.struct(F.length("domain"), "domain", "valid_from", "action")))
-    return (asked.join(intervals(entries), active, "left").groupBy("page_id", "url", "fetched_at")
-            .agg(deciding.alias("entry"))
+    return (asked.join(known, active, "left").groupBy(*capture).agg(deciding.alias("entry"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("page_id", "url", "fetched_at", "entry.domain", F.col("entry.valid_from").alias("listed_at"),
                     F.coalesce(F.col("entry.action") == "block", F.lit(False)).alias("blocked")))
