@@ -119,7 +119,7 @@ def neighbourhoods(docs: DataFrame, parts: int) -> DataFrame:
                       .approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts))) or [0.0]
     slot = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="id", outputCol="slot", handleInvalid="keep")
     docs = slot.transform(docs.withColumn("id", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))))
-    docs = docs.withColumn("part", -F.col("slot")).drop("id", "slot")
+    docs = docs.withColumn("part", (len(cuts) - F.col("slot")).cast("int")).drop("id", "slot")
     # One row per range, as many as there are partitions.
     heads = docs.groupBy("part").agg(F.max("doc_id").alias("head"))
     order = Window.orderBy("part")
@@ -161,7 +161,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     near = neighbourhoods(docs, parts).withColumn("doc_id", F.col("doc_id").cast("long"))
-    ordered = near.repartition(parts, "part").sortWithinPartitions(
+    ordered = near.repartitionById(parts, F.col("part")).sortWithinPartitions(
         "part", "borrowed", F.col("doc_id").desc(), F.xxhash64("text"))
     return ordered.mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                        "edited_fingerprint string, near_edited double, near_next double")
