@@ -23,6 +23,7 @@ WINDOWS_PER_DOCUMENT = 8
 STEPS, BATCH, RATE = 250, 256, 0.02
 BLOCK_BYTES = 1 << 17  # bytes labelled at once in a task
 UNKNOWN = "und"
+TELLING = 16  # characters that a text needs before it can be rejected
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -194,7 +195,9 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 def keep_identified(docs: DataFrame, network: Network | None) -> DataFrame:
     """The rows of ``docs`` whose text is in a learned language, with all their columns.
 
-    Without a network all texts that have letters stay.
+    What else is rejected depends on the network: one learned with ``reject`` knows noise and
+    most unlearned languages, any other only texts without a letter. Texts of less than ``TELLING`` characters
+    stay if they have a letter, and without a network all such texts do.
     """
     shared, text = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index("text")
 
@@ -204,7 +207,8 @@ def keep_identified(docs: DataFrame, network: Network | None) -> DataFrame:
             if shared.value is None:
                 kept = [has_letter(t) for t in texts]
             else:
-                kept = [n != UNKNOWN for n in predict(shared.value, texts)[0]]
+                names, _ = predict(shared.value, texts)
+                kept = [n != UNKNOWN or has_letter(t) and len(t) < TELLING for n, t in zip(names, texts)]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -230,7 +234,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def learn(docs: DataFrame) -> Network | None:
-    """A network for the languages of the rows that are not held out; None if none is labelled."""
+def learn(docs: DataFrame, reject: bool = False) -> Network | None:
+    """A network for the languages of the rows that are not held out; None if none is labelled.
+
+    With ``reject`` it also learns ``und``, from windows of all languages with their characters
+    shuffled: these have the right letters, but in no language's order.
+    """
     texts, labels = training_windows(docs.where(~held_out(F.col("doc_id"))))
+    if reject and texts:
+        rng, languages = np.random.default_rng(9), len(set(labels))
+        noise = ["".join(rng.permutation(list(t))) for t in texts[::languages] if t]
+        texts, labels = texts + noise, labels + [UNKNOWN] * len(noise)
     return train(texts, labels) if texts else None

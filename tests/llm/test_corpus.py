@@ -88,6 +88,15 @@ def test_similar_groups_equal_brute_force(docs, rows, monkeypatch, block, bucket
         assert got == components(rows, n, percent)
 
 
+def test_pages_of_one_template_never_meet(spark, monkeypatch):
+    # Pages made up for the test: 40 equal words and a number in the middle, so that 4 of 38 shingles differ.
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 50)
+    words = [f"w{i}" for i in range(40)]
+    pages = [(i, " ".join([*words[:20], str(i), *words[20:]])) for i in range(300)]
+    classes = jaccard_join.sketches(spark.createDataFrame(pages, "doc_id long, text string"), 4, 85).withColumn("first_id", F.col("doc_id"))
+    assert jaccard_join.candidate_groups(classes, 85).isEmpty()
+
+
 def test_drop_similar_keeps_one_of_each_group(docs, rows):
     kept = jaccard_join.drop_similar(docs)
     assert kept.schema.names == docs.schema.names
@@ -293,6 +302,12 @@ def test_language_and_quality_on_held_out_documents(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     assert {(r.lang_pred, r.score) for r in language.identify(odd, network).collect()} == {("und", 0.0)}
     assert language.keep_identified(odd, network).count() == 0
+    # Texts with known letters in no language's order are rejected, those of the table stay.
+    strict = language.learn(docs, reject=True)
+    unseen = docs.where(language.held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
+    assert language.keep_identified(unseen, strict).count() >= 0.99 * unseen.count()
+    noise = F.array_join(F.shuffle(F.split("text", ""), 4), "")
+    assert language.keep_identified(unseen.withColumn("text", noise), strict).count() <= 0.1 * unseen.count()
     assert language.learn(docs.limit(0)) is None
     weights = weak_labels.learn(docs)  # never sees a label
     rated = weak_labels.rate(docs, weights).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
