@@ -88,3 +88,45 @@ labelled AS (
 SELECT landing_date, count(*)::BIGINT AS landed, {", ".join(
     f"count(*) FILTER (fate = '{fate}')::BIGINT AS {fate}" for fate in ("repeated", "superseded", "invalid_roll", "undated", "loaded"))}
 FROM labelled GROUP BY landing_date"""
+
+
+WITHDRAWN = "landing/2025-06-10/"
+
+
+def withdraw_landing_files(spark: SparkSession, tables_dir: str, folder: str = WITHDRAWN, work: str | None = None) -> DataFrame:
+    """Bronze without the records of a landing folder; the versions that they had replaced return."""
+    work = work or new_work_dir(spark, "withdraw-files")
+    path = f"{work}/bronze"
+    landed = source_table(spark, tables_dir, "roll_landing").select(*LANDING_COLUMNS, "source_file")
+    if not table_exists(spark, path):
+        bronze = latest_versions(landed.select(*LANDING_COLUMNS)).withColumn("restored", F.lit(False))
+        write_table(layers.with_partition(bronze), path, "overwrite", [layers.PARTITION])
+    withdrawn = F.coalesce(F.col("source_file").startswith(folder), F.lit(False))
+    layers.withdraw_records(spark, path, landed, withdrawn)
+    return layers.read_layer(spark, path, [*LANDING_COLUMNS, "restored"])
+
+
+_VERSION_ORDER = ("EventProcessedUtcTime DESC NULLS LAST, EventEnqueuedUtcTime DESC NULLS LAST, Roll DESC NULLS LAST, "
+                  + ", ".join(f"{c} DESC NULLS LAST" for c in ["Class", "Dice", "Location", "Name", "PartitionId", "Race"]))
+_LATEST = f"QUALIFY row_number() OVER (PARTITION BY RollDateTime, GameID, SystemID ORDER BY {_VERSION_ORDER}) = 1"
+WITHDRAW_LANDING_FILES_SQL = f"""
+WITH before AS (SELECT {_LANDING} FROM roll_landing {_LATEST}),
+remaining AS (SELECT {_LANDING} FROM roll_landing WHERE NOT starts_with(source_file, '{WITHDRAWN}') {_LATEST})
+SELECT {", ".join(f"t.{c}" for c in LANDING_COLUMNS)},
+       NOT ({" AND ".join(f"t.{c} IS NOT DISTINCT FROM s.{c}" for c in LANDING_COLUMNS)}) AS restored
+FROM remaining t JOIN before s ON {_SAME_KEY}"""
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each day of play, how late its rolls landed and when the day was complete."""
+    return layers.arrival_delays(source_table(spark, tables_dir, "roll_landing"))
+
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH timed AS (SELECT *, {ROLL_DT_SQL} AS rolled, {ROLL_DT_SQL.replace("RollDateTime", "EventProcessedUtcTime")} AS landed FROM roll_landing),
+events AS (SELECT rolled::DATE AS roll_date, min(landed) AS arrived, (epoch_us(min(landed)) - epoch_us(rolled)) / 1e6 AS delay
+           FROM timed WHERE rolled IS NOT NULL AND landed IS NOT NULL GROUP BY RollDateTime, GameID, SystemID, rolled)
+SELECT roll_date, count(*)::BIGINT AS rolls, count(*) FILTER (arrived::DATE > roll_date)::BIGINT AS late_rolls,
+       quantile_disc(delay, 0.5) AS median_delay, quantile_disc(delay, 0.99) AS p99_delay, max(delay) AS max_delay,
+       max(arrived)::TIMESTAMP AS complete_at
+FROM events GROUP BY roll_date"""

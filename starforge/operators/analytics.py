@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import join_on
 from starforge.session import checkpoint_root
 
 
@@ -38,6 +39,30 @@ def stats_by(df: DataFrame, by: Sequence[str], value: str, count_name: str = "ro
     )
 
 
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, shares: dict[str, float], width: float) -> DataFrame:
+    """For each group and each ``name -> share``: the smallest ``value`` that at least that share of the rows does not exceed.
+
+    Never interpolated, and never all rows of a group in one task. Rows are first counted in
+    buckets of ``width``; the running count tells the bucket that holds the answer, and only
+    its distinct values are sorted.
+    """
+    by = list(by)
+    bucket = F.floor(F.col(value) / width).alias("_bucket")
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, bucket, value).agg(F.count("*").alias("_n"))
+    buckets = counts.groupBy(*by, "_bucket").agg(F.sum("_n").alias("_rows"))
+    order = Window.partitionBy(*by).orderBy("_bucket")
+    buckets = (buckets.withColumn("_until", F.sum("_rows").over(order))
+               .withColumn("_all", F.sum("_rows").over(Window.partitionBy(*by))))
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(share).alias("share")) for name, share in shares.items()]))
+    rank = F.greatest(F.ceil(F.col("_wanted.share") * F.col("_all")), F.lit(1))
+    hits = (buckets.withColumn("_wanted", wanted).withColumn("_rank", rank - (F.col("_until") - F.col("_rows")))
+            .where(F.col("_rank").between(1, F.col("_rows"))).select(*by, "_bucket", "_wanted.name", "_rank"))
+    inside = join_on(counts, hits, [*by, "_bucket"])
+    so_far = F.sum("_n").over(Window.partitionBy(*by, "_bucket", "name").orderBy(value))
+    found = inside.withColumn("_until", so_far).where(F.col("_until") >= F.col("_rank"))
+    return found.groupBy(*by).agg(*[F.min(F.when(F.col("name") == name, F.col(value))).alias(name) for name in shares])
+
+
 def top_k(df: DataFrame, order_by: Sequence[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order_by`` with their 1-based rank.
 

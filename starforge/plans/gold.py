@@ -96,6 +96,22 @@ def with_survivors(users: DataFrame, silver: DataFrame) -> DataFrame:
         F.col("UserID").cast("bigint"), "Name", "rolls", (-F.col("_best._id")).cast("bigint").alias("SurvivorID"))
 
 
+def companions(silver: DataFrame) -> DataFrame:
+    """For each player: games, different companions, and the companion of most shared games (ties to the smallest name).
+
+    A player who rolls often in a game takes part once, so the pairs grow with the players of each game only.
+    """
+    seats = silver.where("Name IS NOT NULL").select(F.col("Name").alias("player"), "GameID").distinct()
+    others = seats.select(F.col("player").alias("other"), "GameID")
+    shared = join_on(seats, others, ["GameID"]).where("player != other").groupBy("player", "other").agg(F.count("*").alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("n"), "other"))
+    partners = shared.groupBy("player").agg(F.count("*").alias("companions"), best.alias("best"))
+    games = seats.groupBy("player").agg(F.count("*").alias("games"))
+    return join_on(games, partners, ["player"], "left").select(
+        "player", "games", F.coalesce("companions", F.lit(0)).alias("companions"), F.col("best.other").alias("top_companion"),
+        F.coalesce(-F.col("best.n"), F.lit(0)).alias("shared_games"))
+
+
 def class_changes(silver: DataFrame, bucket: str = "minute") -> DataFrame:
     """Every change of a player's class with the number and average of the rolls in the stints before and after it.
 

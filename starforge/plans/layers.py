@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.times import two_digit_hour, two_digit_minute
+from starforge.functions.times import parse_iso_local, two_digit_hour, two_digit_minute
+from starforge.operators.analytics import exact_quantiles
 from starforge.operators.dedupe import latest_per_key
 from starforge.operators.joins import join_on
 from starforge.operators.merge import apply_actions, merge_by_content, tag_actions, upsert
@@ -202,6 +203,43 @@ def landing_account(landed: DataFrame) -> DataFrame:
                          (F.col("versions") - F.col("won")).alias("superseded"), "invalid_roll", "undated", "loaded")
 
 
+def withdraw_records(spark: SparkSession, path: str, landed: DataFrame, withdrawn: Column) -> None:
+    """Take the ``withdrawn`` records back from the stored table of latest versions at ``path``.
+
+    ``landed`` holds all records that were ever loaded. Events that the withdrawn records touched get their
+    latest remaining version, marked ``restored`` where its values differ, or go if there is none.
+    Only the dates of such events are rewritten, and a second withdrawal changes nothing.
+    """
+    touched = landed.where(withdrawn).select(*IDENTITY).distinct()
+    remaining = landed.where(~withdrawn).select(*LANDING_COLUMNS)
+    versions = latest_versions(join_on(remaining, touched, IDENTITY, "left_semi"))
+    gone = join_on(touched, versions.select(*IDENTITY), IDENTITY, "left_anti")
+
+    def repair(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return join_on(upsert(stored, rows.select(*stored.columns), IDENTITY, LANDING_COLUMNS), gone, IDENTITY, "left_anti")
+
+    merge_partitions(spark, path, with_partition(versions.withColumn("restored", F.lit(True))), PARTITION, repair,
+                     touched=with_partition(touched).select(PARTITION).distinct(), may_empty=True)
+
+
+def arrival_delays(landed: DataFrame) -> DataFrame:
+    """How late the rolls of each day of play landed, and when the day was complete.
+
+    An event arrives when its first record was processed, so repeats and corrections never
+    make it late. Events without a readable time are left out.
+    """
+    timed = landed.select(*IDENTITY, parse_iso_local("RollDateTime").alias("rolled"), parse_iso_local("EventProcessedUtcTime").alias("landed"))
+    events = timed.where("rolled IS NOT NULL AND landed IS NOT NULL").groupBy(*IDENTITY, "rolled").agg(F.min("landed").alias("arrived"))
+    delay = (F.unix_micros("arrived") - F.unix_micros("rolled")) / 1e6
+    events = events.select(F.to_date("rolled").alias("roll_date"), "arrived", delay.alias("delay"))
+    days = events.groupBy("roll_date").agg(
+        F.count("*").alias("rolls"), F.count_if(F.to_date("arrived") > F.col("roll_date")).alias("late_rolls"),
+        F.max("delay").alias("max_delay"), F.max("arrived").alias("complete_at"))
+    quantiles = exact_quantiles(events, ["roll_date"], "delay", {"median_delay": 0.5, "p99_delay": 0.99}, width=60)
+    return join_on(days, quantiles, ["roll_date"]).select(
+        "roll_date", "rolls", "late_rolls", "median_delay", "p99_delay", "max_delay", "complete_at")
+
+
 def run_context(context: Mapping[str, str]) -> list[Column]:
     """Run-context strings as literal columns."""
     return [F.lit(v).alias(k) for k, v in context.items()]

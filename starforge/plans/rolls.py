@@ -5,7 +5,7 @@ Everything else in ``plans`` composes these with the generic operators.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.hashing import row_fingerprint, row_hash
@@ -98,3 +98,34 @@ def message_rolls(messages: DataFrame, extra_fields: dict[str, str] | None = Non
     """The rolls that arrived as messages: one per distinct message whose payload is a JSON object."""
     decoded = decoded_messages(distinct_messages(messages), extra_fields)
     return decoded.filter("_is_object").drop("_is_object", "value")
+
+
+def known_characters(landed: DataFrame) -> DataFrame:
+    """What the landed files had shown of each player, and when: ``player``, ``known`` (SeenAt, KnownClass, KnownRace), ``since``, ``until``.
+
+    ``known`` is the character at the latest roll seen so far; a file that shows only older rolls
+    changes nothing. Each file is first reduced to one row per player, so a player's history has at most one row per file.
+    """
+    seen = with_roll_time(landed).where("Name IS NOT NULL AND Class IS NOT NULL AND Race IS NOT NULL AND RollDT IS NOT NULL")
+    character = F.struct(F.col("RollDT").alias("SeenAt"), F.col("Class").alias("KnownClass"), F.col("Race").alias("KnownRace"))
+    by_file = seen.groupBy(F.col("Name").alias("player"), F.col("file_modification_time").alias("since")).agg(F.max(character).alias("best"))
+    order = Window.partitionBy("player").orderBy("since")
+    best = by_file.withColumn("known", F.max("best").over(order))
+    news = best.withColumn("before", F.lag("known").over(order)).where(~F.col("known").eqNullSafe(F.col("before")))
+    return news.select("player", "known", "since", F.lead("since").over(order).alias("until"))
+
+
+def with_known_character(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """Messages with what was known of their player (``Name``) at their ``timestamp``, NULL if nothing was.
+
+    Spans of knowledge are cut to the days that have messages of the player, so a message
+    meets only the spans of its own day.
+    """
+    daily = messages.withColumn("_day", F.to_date("timestamp"))
+    days = daily.select(F.col("Name").alias("_name"), "_day").where("_name IS NOT NULL").distinct()
+    overlap = ((F.col("player") == F.col("_name")) & (F.to_date("since") <= F.col("_day"))
+               & (F.col("until").isNull() | (F.to_date("until") >= F.col("_day"))))
+    spans = known.join(days, overlap).select("player", F.col("_day").alias("_known_day"), "known", "since", "until")
+    then = ((F.col("Name") == F.col("player")) & (F.col("_day") == F.col("_known_day")) & (F.col("timestamp") >= F.col("since"))
+            & (F.col("until").isNull() | (F.col("timestamp") < F.col("until"))))
+    return daily.join(spans, then, "left").select(*messages.columns, "known.KnownClass", "known.KnownRace", "known.SeenAt")

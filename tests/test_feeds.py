@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same
-from starforge.jobs import feeds, players
+from starforge.jobs import feeds, players, streams
+from starforge.operators.analytics import exact_quantiles
 from starforge.operators.history import runs
 from starforge.plans import layers
 from starforge.plans.rolls import IDENTITY
@@ -19,6 +20,10 @@ JOBS = {
     "apply_tagged_actions": (feeds.apply_tagged_actions, feeds.APPLY_TAGGED_ACTIONS_SQL, None),
     "merge_feeds_to_silver": (feeds.merge_feeds_to_silver, feeds.MERGE_FEEDS_TO_SILVER_SQL, None),
     "landing_to_gold_audit": (feeds.landing_to_gold_audit, feeds.LANDING_TO_GOLD_AUDIT_SQL, None),
+    "withdraw_landing_files": (feeds.withdraw_landing_files, feeds.WITHDRAW_LANDING_FILES_SQL, None),
+    "late_arrival_report": (feeds.late_arrival_report, feeds.LATE_ARRIVAL_REPORT_SQL, None),
+    "player_companions": (players.player_companions, players.PLAYER_COMPANIONS_SQL, None),
+    "enrich_message_rolls": (streams.enrich_message_rolls, streams.ENRICH_MESSAGE_ROLLS_SQL, None),
     "player_character_report": (players.player_character_report, players.PLAYER_CHARACTER_REPORT_SQL, "AvgRoll"),
     "merge_duplicate_players": (players.merge_duplicate_players, players.MERGE_DUPLICATE_PLAYERS_SQL, None),
     "class_change_effect": (players.class_change_effect, players.CLASS_CHANGE_EFFECT_SQL, None),
@@ -97,3 +102,19 @@ def test_runs_match_a_single_pass(spark, bucket):
 
 def test_account_of_an_empty_landing_table(spark):
     assert layers.landing_account(spark.createDataFrame([], LANDING_SCHEMA).select(*LANDING_COLUMNS)).collect() == []
+
+
+def test_second_withdrawal_changes_nothing(spark, sf0001, tmp_path):
+    for _ in range(2):
+        assert_same(feeds.withdraw_landing_files(spark, sf0001, work=str(tmp_path)), sf0001, feeds.WITHDRAW_LANDING_FILES_SQL)
+
+
+@pytest.mark.parametrize("width", [0.5, 60, 1e9])
+def test_quantiles_match_sorted_values(spark, width):
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([round(rng.uniform(-99, 99), 1), -7.0, None])) for _ in range(400)] + [("one", 3.5)]
+    shares = {"low": 0.0, "half": 0.5, "most": 0.99, "all": 1.0}
+    got = {r.k: tuple(r)[1:] for r in exact_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", shares, width).collect()}
+    for key in ("a", "b", None, "one"):
+        values = sorted(v for k, v in rows if k == key and v is not None)
+        assert got[key] == tuple(min(v for v in values if sum(w <= v for w in values) >= share * len(values)) for share in shares.values())
