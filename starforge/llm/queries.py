@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import digests, divergence, exact_dedup, id_files, jaccard_join, language, mixing, packing
-from starforge.llm import private_data, token_counts, weak_labels, whitening
+from starforge.llm import private_data, token_counts, url_lists, weak_labels, whitening
 from starforge.llm.frames import documents
-from starforge.session import new_work_dir
+from starforge.session import apply_session_settings, new_work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -84,3 +84,24 @@ def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, with the terms that reveal it."""
     return private_data.report(documents(spark, tables_dir))
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page capture with the verdict of the domain list in force when it was fetched."""
+    apply_session_settings(spark)
+    captures, lists = (spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet") for name in ("page_captures", "domain_lists"))
+    return url_lists.judge_by_lists(captures, lists)
+
+
+JUDGE_URLS_SQL = """
+WITH parts AS (
+  SELECT row_number() OVER () AS id, url, fetched_at, nullif(lower(regexp_replace(regexp_replace(regexp_replace(
+           regexp_extract(url, '^[hH][tT][tT][pP][sS]?://([^/?#]*)', 1), '^.*@', '', 's'), ':[0-9]+$', ''), '[.]$', '')), '') AS host,
+         (SELECT max(published_at) FROM domain_lists WHERE published_at <= fetched_at) AS published_at
+  FROM page_captures),
+asked AS (SELECT id, published_at, unnest(list_transform(range(1, len(string_split(host, '.')) + 1),
+            lambda k: array_to_string(string_split(host, '.')[k:], '.'))) AS domain FROM parts WHERE host IS NOT NULL),
+entries AS (SELECT published_at, lower(trim(domain, ' ' || chr(9))) AS domain, max(verdict) AS verdict FROM domain_lists GROUP BY ALL),
+best AS (SELECT id, domain, verdict FROM asked JOIN entries USING (published_at, domain)
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY length(domain) DESC) = 1)
+SELECT url, fetched_at, host, published_at, domain, verdict FROM parts LEFT JOIN best USING (id)"""
