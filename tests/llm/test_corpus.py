@@ -189,13 +189,24 @@ def test_frequent_chunks_come_from_all_documents(spark):
     assert len(token_counts.frequent_chunks(docs, tokenizer("piece_bpe_32k.model"))) == 200
 
 
-def test_id_files_round_trip(spark, docs, rows, tmp_path):
-    encoder = IdEncoder(tokenizer("byte_bpe_50k.json"))
-    id_files.write_ids(docs, tokenizer("byte_bpe_50k.json"), 0, f"{tmp_path}/ids")
+def test_id_files_round_trip(spark, docs, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_files, "CHUNK_IDS", 2000)
+    monkeypatch.setattr(id_files, "BLOCK_IDS", 700)
+    encoder, path = IdEncoder(tokenizer("byte_bpe_50k.json")), f"{tmp_path}/ids"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that several parts are written
+    try:
+        id_files.write_ids(docs.union(docs.where("doc_id = 9")), tokenizer("byte_bpe_50k.json"), 0, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    chunks = spark.read.parquet(path).groupBy("part").count().collect()
+    assert len(chunks) > 1 and max(r["count"] for r in chunks) > 1
     start = 0
-    for row, (i, text, *_) in zip(id_files.read_ids(spark, f"{tmp_path}/ids").orderBy("doc_id").collect(), sorted(rows, key=lambda r: r[0])):
+    whole, digests_only = (id_files.read_ids(spark, path, digest=d).orderBy("start").collect() for d in (False, True))
+    written = sorted([*rows, *[r for r in rows if r[0] == 9]], key=lambda r: r[0])
+    for row, digest, (i, text, *_) in zip(whole, digests_only, written, strict=True):
         ids = [*encoder.encode(text).tolist(), 0]
         assert (row.doc_id, row.start, row.n_tokens, row.ids) == (i, start, len(ids), ids)
+        assert tuple(digest) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         start += len(ids)
 
 
