@@ -364,12 +364,16 @@ def fact_compact(silver: DataFrame, attributes: DataFrame, profiles: DataFrame)
 def average_roll_report(fact: DataFrame, characters: DataFrame) -> DataFrame:
     """Average roll per character class and race, highest first.
 
-    The fact is first reduced to one (sum, count) per character key, so only a
-    few rows per partition cross the shuffle and meet the dimension; the mean
-    is the exact sum divided by the count.
+    The fact is first reduced to one sum and count per character key, so only a
+    few rows per partition cross the shuffle and meet the dimension.
     """
-    per_key = fact.groupBy("CharacterID").agg(F.sum("Roll").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    joined = per_key.join(characters.select("CharacterID", "Class", "Race"), "CharacterID")
+    sums = fact.groupBy("CharacterID").agg(F.sum("Roll").alias("total"), F.count(F.lit(1)).alias("rolls"))
+    return report_from_sums(sums, characters)
+
+
+def report_from_sums(sums: DataFrame, characters: DataFrame) -> DataFrame:
+    """The report from the ``total`` and number of ``rolls`` of each ``CharacterID``; the mean is their exact quotient."""
+    joined = sums.select("CharacterID", "total", "rolls").join(characters.select("CharacterID", "Class", "Race"), "CharacterID")
     report = joined.groupBy("Class", "Race").agg(
-        (F.sum("_sum").cast("double") / F.sum("_n")).alias("AvgRoll"), F.sum("_n").alias("rolls"))
+        (F.sum("total").cast("double") / F.sum("rolls")).alias("AvgRoll"), F.sum("rolls").alias("rolls"))
     return report.orderBy(F.col("AvgRoll").desc())
