@@ -23,7 +23,7 @@ WINDOWS_PER_DOCUMENT = 8
 STEPS, BATCH, RATE = 250, 256, 0.02
 BLOCK_BYTES = 1 << 17  # bytes labelled at once in a task
 UNKNOWN = "und"
-TELLING = 16  # characters that a text needs before it can be rejected
+TELLING, SURE = 16, 0.7  # characters of a text, and probability of ``und``, from which it can be rejected
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -196,8 +196,8 @@ def keep_identified(docs: DataFrame, network: Network | None) -> DataFrame:
     """The rows of ``docs`` whose text is in a learned language, with all their columns.
 
     What else is rejected depends on the network: one learned with ``reject`` knows noise and
-    most unlearned languages, any other only texts without a letter. Texts of less than ``TELLING`` characters
-    stay if they have a letter, and without a network all such texts do.
+    most unlearned languages, any other only texts without a letter. Texts with a letter stay if they have less than
+    ``TELLING`` characters or a lower probability of being noise than ``SURE``, and without a network all of them do.
     """
     shared, text = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index("text")
 
@@ -207,8 +207,8 @@ def keep_identified(docs: DataFrame, network: Network | None) -> DataFrame:
             if shared.value is None:
                 kept = [has_letter(t) for t in texts]
             else:
-                names, _ = predict(shared.value, texts)
-                kept = [n != UNKNOWN or has_letter(t) and len(t) < TELLING for n, t in zip(names, texts)]
+                kept = [name != UNKNOWN or has_letter(t) and (len(t) < TELLING or score < SURE)
+                        for t, name, score in zip(texts, *predict(shared.value, texts))]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
