@@ -267,11 +267,10 @@ def bridge(silver: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame:
 def fact_by_lookup(silver: DataFrame, characters: DataFrame, users: DataFrame, classes: DataFrame,
                    dice: DataFrame) -> DataFrame:
     """One row per silver row with character, class, date, dice and user keys; unmatched rows stay."""
-    f = with_roll_time(silver)
+    f = lookup(with_roll_time(silver), users, ["Name"], "UserID", pick="max", spread=True)
     f = lookup(f, characters, ["Class", "Race"], "CharacterID", pick="max")
     f = lookup(f, classes, {"Class": "ClassName"}, "ClassID", pick="max")
     f = lookup(f, dice, ["Dice"], "DiceID", pick="max")
-    f = lookup(f, users, ["Name"], "UserID", pick="max", spread=True)
     return f.select(*IDENTITY, F.col("CharacterID").cast("bigint"), F.col("ClassID").cast("bigint"),
                     date_key("RollDT").alias("DateID"), F.col("DiceID").cast("bigint"),
                     F.col("UserID").cast("bigint"), "Location", time_of_day("RollDT").alias("RollTime"), "Roll")
