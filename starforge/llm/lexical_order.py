@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SAMPLE = 2048  # documents that shape the tree, on average
 DEEPEST = 7  # halvings, so that about 16 of them are left in a leaf

@@ -4,8 +4,6 @@ import random
 import re
 from hashlib import sha256
 
-import pytest
-
 from starforge.llm.private_data import KINDS, find, report
 
 SCHEMA = "doc_id long, text string, spans string, copy string, term int"
