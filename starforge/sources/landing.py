@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.sources.tables import file_system
+
 # The landing record: nine event fields from the game client and three
 # transport fields, in alphabetical order, with their stored types.
 LANDING_FIELDS = [
@@ -35,6 +37,14 @@ def slice_glob(root: str, date: str = "*", hour: str = "*", file_pattern: str =
     return f"{root.rstrip('/')}/{date}/{hour}/{file_pattern}"
 
 
+def matching_folders(spark: SparkSession, glob: str) -> list[str]:
+    """The folders of ``glob`` with its file pattern taken off; none when the pattern matches no file in any of them."""
+    parent, _, pattern = glob.rpartition("/")
+    fs, place = file_system(spark, parent)
+    folders = [found.getPath().toString() for found in fs.globStatus(place) or [] if found.isDirectory()]
+    return folders if any(fs.globStatus(file_system(spark, f"{folder}/{pattern}")[1]) for folder in folders) else []
+
+
 def read_landing(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = LANDING_SCHEMA,
                  fmt: str = "json", multiline: bool = False, drift: bool = False,
                  options: dict[str, str] | None = None) -> DataFrame:
@@ -47,8 +57,14 @@ def read_landing(spark: SparkSession, paths: str | list[str], schema: T.StructTy
       one inference pass over the files.
     * ``schema=None`` infers everything.
 
-    A glob that matches no file raises an error instead of giving no rows.
+    A glob that matches no file raises an error instead of giving no rows. The files of a
+    single glob are listed folder by folder, since there are far fewer folders than files.
     """
+    if isinstance(paths, str) and "*" in paths.rpartition("/")[2] and "pathGlobFilter" not in (options or {}):
+        folders = matching_folders(spark, paths)
+        if folders:
+            options = {**(options or {}), "pathGlobFilter": paths.rpartition("/")[2]}
+            paths = folders
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "json":
         reader = reader.option("multiLine", str(multiline).lower())
