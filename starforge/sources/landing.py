@@ -6,6 +6,8 @@ globs, and each record's source file comes from the scan's ``_metadata``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +47,20 @@ def matching_folders(spark: SparkSession, glob: str) -> list[str]:
     return folders if any(fs.globStatus(file_system(spark, f"{folder}/{pattern}")[1]) for folder in folders) else []
 
 
+def inferred_schema(spark: SparkSession, paths: str | list[str], fmt: str, options: dict[str, str]) -> T.StructType:
+    """The schema that Spark infers for the files of ``paths``.
+
+    For JSON lines it comes from the lines of a text scan, since the JSON reader's own inference
+    lists every file once more by its single path.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    if fmt != "json" or options["multiLine"] == "true" or {"encoding", "charset"} & {name.lower() for name in options}:
+        return reader.load(paths).schema
+    lines = spark.read.format("text").options(**options).load(paths).select("value")
+    strings = getattr(lines._jdf, "as")(spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING())
+    return T.StructType.fromJson(json.loads(reader._jreader.json(strings).schema().json()))
+
+
 def read_landing(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = LANDING_SCHEMA,
                  fmt: str = "json", multiline: bool = False, drift: bool = False,
                  options: dict[str, str] | None = None) -> DataFrame:
@@ -69,8 +85,7 @@ def read_landing(spark: SparkSession, paths: str | list[str], schema: T.StructTy
     if fmt == "json":
         reader = reader.option("multiLine", str(multiline).lower())
     if drift and schema is not None:
-        inferred = spark.read.format(fmt).options(**(options or {})).option(
-            "multiLine", str(multiline).lower()).load(paths).schema
+        inferred = inferred_schema(spark, paths, fmt, {**(options or {}), "multiLine": str(multiline).lower()})
         declared = {f.name for f in schema.fields}
         extra = [f for f in inferred.fields if f.name not in declared]
         schema = T.StructType(list(schema.fields) + extra)
