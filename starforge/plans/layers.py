@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions.times import parse_iso_local, two_digit_hour, two_digit_minute
 from starforge.operators.analytics import exact_quantiles
-from starforge.operators.dedupe import latest_per_key
 from starforge.operators.joins import join_on
 from starforge.operators.merge import apply_actions, merge_by_content, tag_actions, upsert
 from starforge.plans.rolls import EVENT_COLUMNS, IDENTITY, VERSION_ORDER, content_hash, family_name, first_name
@@ -69,7 +68,7 @@ def merge_bronze(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def load_bronze(spark: SparkSession, path: str, landed: DataFrame, user: str, at: Column) -> None:
     """Create the bronze table on the first load, merge into it afterwards."""
-    merge_partitions(spark, path, bronze_source(landed, user, at), PARTITION, merge_bronze)
+    merge_partitions(spark, path, bronze_source(landed, user, at), PARTITION, merge_bronze, derived={"_RowHash": content_hash()})
 
 
 def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -105,9 +104,7 @@ def load_bronze_by_content(spark: SparkSession, path: str, landed: DataFrame, us
 
 def silver_source(bronze: DataFrame) -> DataFrame:
     """Bronze reduced to one row per identity, valid rolls only, without transport or audit columns."""
-    latest = latest_per_key(bronze.drop(PARTITION, "_RowHash") if PARTITION in bronze.columns else bronze,
-                            IDENTITY, VERSION_ORDER)
-    valid = latest.filter(is_valid_roll())
+    valid = latest_versions(bronze.select(*LANDING_COLUMNS)).filter(is_valid_roll())
     return with_partition(valid.select(*EVENT_COLUMNS, content_hash().alias("RowHash")))
 
 
