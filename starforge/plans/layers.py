@@ -208,7 +208,9 @@ def withdraw_records(spark: SparkSession, path: str, landed: DataFrame, withdraw
     Only the dates of such events are rewritten, and a second withdrawal changes nothing.
     """
     touched = landed.where(withdrawn).select(*IDENTITY).distinct()
-    remaining = landed.where(~withdrawn).select(*LANDING_COLUMNS)
+    dates = [row[0] for row in with_partition(touched).select(PARTITION).distinct().collect()]
+    same_dates = F.col(PARTITION).isin([date for date in dates if date is not None]) | (F.col(PARTITION).isNull() & F.lit(None in dates))
+    remaining = with_partition(landed.where(~withdrawn)).where(same_dates).select(*LANDING_COLUMNS)
     versions = latest_versions(join_on(remaining, touched, IDENTITY, "left_semi"))
     gone = join_on(touched, versions.select(*IDENTITY), IDENTITY, "left_anti")
 

@@ -9,7 +9,7 @@ from starforge.jobs.common import load_time
 from starforge.plans import layers
 from starforge.plans.rolls import content_hash
 from starforge.sources.landing import LANDING_SCHEMA
-from starforge.sources.tables import read_table
+from starforge.sources.tables import read_table, write_table
 
 
 @pytest.fixture
@@ -30,3 +30,17 @@ def test_row_hashes_are_computed_after_the_merge(spark, landed, tmp_path, monkey
     assert len(merged) == 2 and not any("_RowHash" in columns for columns in merged)
     stored = read_table(spark, f"{tmp_path}/bronze")
     assert stored.count() == 40 and stored.where(F.col("_RowHash").eqNullSafe(content_hash()) & (F.col("Roll") > 40)).count() == 40
+
+
+def test_withdrawal_compares_versions_of_touched_dates_only(spark, landed, tmp_path, monkeypatch):
+    latest, compared = layers.latest_versions, []
+    path = f"{tmp_path}/bronze"
+    write_table(layers.with_partition(latest(landed.select(*LANDING_SCHEMA.names)).withColumn("restored", F.lit(False))), path,
+                partition_by=[layers.PARTITION])
+    remaining = []
+    join = layers.join_on
+    monkeypatch.setattr(layers, "join_on", lambda left, *rest: remaining.append(left) or join(left, *rest))
+    monkeypatch.setattr(layers, "latest_versions", lambda rows: compared.append(rows) or latest(rows))
+    layers.withdraw_records(spark, path, landed, F.col("source_file") == "landing/bad/")
+    assert len(compared) == 1 and {r.RollDateTime[:10] for r in remaining[0].collect()} == {"2025-06-11"}
+    assert [(r.GameID, r.Roll) for r in read_table(spark, path).where("restored").collect()] == [(1, 2)]
