@@ -15,7 +15,7 @@ from starforge.operators.calendar import dim_calendar
 from starforge.operators.joins import attach_key
 from starforge.operators.merge import upsert
 from starforge.plans import gold, layers
-from starforge.plans.rolls import IDENTITY, valid_rolls
+from starforge.plans.rolls import IDENTITY, valid_events
 from starforge.session import new_work_dir
 from starforge.sources.tables import append_missing, log_stage, merge_partitions, read_table, replace_table, table_exists
 from starforge.sources.tables import write_table
@@ -40,7 +40,7 @@ def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None =
     work = work or new_work_dir(spark, "gold-star")
     log = f"{work}/run_log"
     t = load_time(at)
-    silver = gold.materialize(valid_rolls(source_table(spark, tables_dir, "roll_landing")))
+    silver = gold.materialize(valid_events(source_table(spark, tables_dir, "roll_landing")))
     dims = f"{work}/dims"
 
     def store(df: DataFrame, name: str) -> DataFrame:

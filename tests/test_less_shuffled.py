@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.jobs.common import load_time
-from starforge.plans import layers
+from starforge.plans import gold, layers
 from starforge.plans.rolls import content_hash
 from starforge.sources.landing import LANDING_SCHEMA
 from starforge.sources.tables import read_table, write_table
@@ -44,3 +44,11 @@ def test_withdrawal_compares_versions_of_touched_dates_only(spark, landed, tmp_p
     layers.withdraw_records(spark, path, landed, F.col("source_file") == "landing/bad/")
     assert len(compared) == 1 and {r.RollDateTime[:10] for r in remaining[0].collect()} == {"2025-06-11"}
     assert [(r.GameID, r.Roll) for r in read_table(spark, path).where("restored").collect()] == [(1, 2)]
+
+
+def test_companions_count_each_pair_once(spark):
+    seats = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("a", 2), ("c", 2), ("d", 3)], "Name string, GameID bigint")
+    found = gold.companions(seats)
+    assert "(player#" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and " < other#" in plan
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", 2, 2, "c", 2), ("b", 1, 2, "a", 1), ("c", 2, 2, "a", 2), ("d", 1, 0, None, 0)]
