@@ -19,9 +19,11 @@ from starforge.operators.merge import apply_actions, merge_by_content, tag_actio
 from starforge.plans.rolls import EVENT_COLUMNS, IDENTITY, VERSION_ORDER, content_hash, family_name, first_name
 from starforge.plans.rolls import is_valid_roll, latest_versions, with_roll_time
 from starforge.sources.landing import LANDING_COLUMNS
-from starforge.sources.tables import append_missing, merge_partitions, partition_value, read_table
+from starforge.sources.tables import append_missing, merge_partitions, partition_value, read_or_empty, read_table
+from starforge.sources.tables import table_exists, write_table
 
 PARTITION = "_event_date"
+BATCH = "_batch"
 # Event tables are partitioned by day; "hour" suits tables whose daily partitions grow very large.
 PARTITION_GRANULARITY = "day"
 AUDIT = ["_MetaData", "_LoadUser", "_LoadTimestamp"]
@@ -71,6 +73,32 @@ def load_bronze(spark: SparkSession, path: str, landed: DataFrame, user: str, at
     merge_partitions(spark, path, bronze_source(landed, user, at), PARTITION, merge_bronze, derived={"_RowHash": content_hash()})
 
 
+def merge_batch(spark: SparkSession, changes: str, batch: str, landed: DataFrame, user: str, at: Column) -> None:
+    """Merge one landing batch into the bronze changes stored at ``changes``.
+
+    Its latest version of each event is stored under the name of the batch, and from then on replaces
+    that event's rows in bronze and in batches of smaller names. So a merge writes no more than its
+    batch, however many dates that touches, and merging a batch again only replaces its own rows.
+    """
+    rows = latest_versions(bronze_source(landed, user, at).drop("_RowHash")).withColumn(BATCH, F.lit(batch))
+    write_table(rows, changes, "overwrite", [BATCH], only_written=True)
+
+
+def apply_batches(spark: SparkSession, path: str, changes: str, existing: DataFrame) -> None:
+    """Bring the bronze table at ``path`` to its state after all batches merged into ``changes``, in the order of their names.
+
+    A table that is not there yet is created from the ``existing`` bronze rows.
+    """
+    target = None if table_exists(spark, path) else bronze_rows(existing).drop("_RowHash")
+    rows = read_or_empty(spark, changes, with_partition(existing.select(*LANDING_COLUMNS, *AUDIT)).withColumn(BATCH, F.lit("")).schema)
+
+    def merge(stored: DataFrame, source: DataFrame) -> DataFrame:
+        return upsert(stored if target is None else target, source, IDENTITY, LANDING_COLUMNS, version_order=[BATCH])
+
+    merge_partitions(spark, path, rows.withColumn("_RowHash", content_hash()), PARTITION, merge,
+                     derived={"_RowHash": content_hash()}, unstored=[BATCH])
+
+
 def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A stored layer table without its partition column."""
     return read_table(spark, path).select(*columns)

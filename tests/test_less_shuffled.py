@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.jobs.common import load_time
+from starforge.jobs.layers import replay_landing_batches
 from starforge.plans import gold, layers
 from starforge.plans.rolls import content_hash
 from starforge.sources.landing import LANDING_SCHEMA
@@ -52,3 +53,27 @@ def test_companions_count_each_pair_once(spark):
     assert "(player#" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and " < other#" in plan
     assert sorted(tuple(r) for r in found.collect()) == [
         ("a", 2, 2, "c", 2), ("b", 1, 2, "a", 1), ("c", 2, 2, "a", 2), ("d", 1, 0, None, 0)]
+
+
+def test_a_batch_merge_writes_its_own_rows_only(spark, landed, tmp_path):
+    bronze, changes = f"{tmp_path}/bronze", f"{tmp_path}/changes"
+    rows = layers.bronze_source(landed, "before", load_time()).where("Roll <= 40")
+    existing = rows.unionByName(rows.where("GameID = 0"))  # event 0 is stored twice
+    batches = {"2025-06-20": landed.where("Roll BETWEEN 39 AND 42"), "2025-06-21": landed.where("Roll IN (1, 43)")}
+    for name, batch in batches.items():
+        layers.merge_batch(spark, changes, name, batch, "loader", load_time())
+    assert read_table(spark, changes).groupBy(layers.BATCH).count().orderBy(layers.BATCH).toPandas()["count"].tolist() == [4, 2]
+    for _ in range(2):  # again changes nothing
+        layers.apply_batches(spark, bronze, changes, existing)
+        stored = read_table(spark, bronze)
+        assert stored.columns.count("_RowHash") == 1 and layers.BATCH not in stored.columns
+        # The later batch counts, though its version of event 0 is the older one.
+        assert sorted((r.GameID, r.Roll) for r in stored.where("GameID < 3").collect()) == [(0, 1), (0, 1), (1, 42), (2, 43)]
+        assert stored.count() == 41 and stored.where("_LoadUser = 'loader'").count() == 2
+
+
+def test_replay_writes_each_event_date_once(spark, sf0001, monkeypatch):
+    written, write = [], layers.merge_partitions
+    monkeypatch.setattr(layers, "merge_partitions", lambda *args, **more: written.append(args[1]) or write(*args, **more))
+    replay_landing_batches(spark, sf0001)
+    assert len(written) == 1
