@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm import (digests, exact_dedup, id_files, jaccard_join, language, mixing, packing, token_counts,
+from starforge.llm import (digests, exact_dedup, id_files, jaccard_join, language, lexical_order, mixing, packing, token_counts,
                            url_lists, weak_labels)
 from starforge.llm.components import connected
 from starforge.llm.encoding import IdEncoder, PieceCounter
@@ -240,6 +240,14 @@ def test_neighbours_are_scored_by_all_terms():
         assert index.scores(doc) == pytest.approx(weight[:, counts[doc] > 0].sum(1), rel=1e-4)
 
 
+@pytest.mark.parametrize("kind", ["u2", "u4"])
+@pytest.mark.parametrize("ids", [[], [7], [5, 0, 5, 65535, 5, 0]])
+def test_distinct_terms_and_their_counts(ids, kind):
+    terms, counts = lexical_order.distinct_terms(np.array(ids, kind))
+    assert terms.dtype == kind and dict(zip(terms.tolist(), counts.tolist())) == Counter(ids)
+    assert terms.tolist() == sorted(set(ids))
+
+
 def test_copies_of_a_document_never_share_a_sequence():
     rng = np.random.default_rng(2)
     docs = [rng.integers(3, 500, 60).astype("H") for _ in range(40)]
