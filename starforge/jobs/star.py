@@ -79,8 +79,9 @@ def build_star(spark: SparkSession, tables_dir: str, at: str, work: str | None =
     replace_table(spark, gold.fact_any_match(silver, source_table(spark, tables_dir, "character_dim"),
                                              source_table(spark, tables_dir, "user_dim"), dice, games),
                   f"{facts}/any_match")
-    replace_table(spark, gold.fact_wide(silver, attributes, players), f"{facts}/wide")
-    replace_table(spark, gold.fact_compact(silver, attributes, profiles), f"{facts}/compact")
+    rolls = gold.materialize(gold.with_attribute_keys(silver, attributes, gold.wide_ids(), profiles))
+    replace_table(spark, gold.fact_wide(rolls, players), f"{facts}/wide")
+    replace_table(spark, gold.fact_compact(rolls), f"{facts}/compact")
     log_stage(spark, log, "facts", at)
     return out
 

@@ -30,12 +30,12 @@ def version_starts(observations: DataFrame, entity: Sequence[str], tracked: Sequ
     Returning to an earlier value opens a new version.
     """
     entity, tracked = list(entity), list(tracked)
-    b = F.date_trunc(bucket, F.col(ts))
     order = [F.col(ts).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tracked]]
     prev = [f"_prev_{c}" for c in tracked]
 
-    w1 = Window.partitionBy(*entity, b).orderBy(*order)
-    local = observations.select(*entity, *tracked, ts)
+    # A column, since windows over one expression would each shuffle the rows anew.
+    w1 = Window.partitionBy(*entity, "_bucket").orderBy(*order)
+    local = observations.select(*entity, *tracked, ts).withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     for c, p in zip(tracked, prev):
         local = local.withColumn(p, F.lag(c).over(w1))
     first_in_bucket = F.lag(F.lit(1)).over(w1).isNull()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.jobs.common import load_time
+from starforge.jobs.common import DEFAULT_LOAD_TIME, load_time
 from starforge.jobs.layers import replay_landing_batches
+from starforge.jobs.star import build_star
+from starforge.operators.history import version_starts
 from starforge.plans import gold, layers
 from starforge.plans.rolls import content_hash
 from starforge.sources.landing import LANDING_SCHEMA
@@ -77,3 +79,19 @@ def test_replay_writes_each_event_date_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(layers, "merge_partitions", lambda *args, **more: written.append(args[1]) or write(*args, **more))
     replay_landing_batches(spark, sf0001)
     assert len(written) == 1
+
+
+def test_versions_are_found_in_two_shuffles(spark):
+    seen = spark.createDataFrame([("a", "x", 1), ("a", "x", 2), ("a", "y", 70)], "name string, class string, s long")
+    starts = version_starts(seen.withColumn("at", F.timestamp_seconds("s")), ["name"], ["class"], "at")
+    assert starts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(r["class"] for r in starts.collect()) == ["x", "y"]
+
+
+def test_two_facts_share_one_lookup_of_attributes(spark, sf0001, tmp_path, monkeypatch):
+    looked_up, ids = [], gold.attribute_ids
+    monkeypatch.setattr(gold, "attribute_ids", lambda rows, dims, wanted: looked_up.append([*wanted]) or ids(rows, dims, wanted))
+    build_star(spark, sf0001, DEFAULT_LOAD_TIME, str(tmp_path))
+    assert sum("dice_id" in wanted for wanted in looked_up) == 1
+    wide, compact = (read_table(spark, f"{tmp_path}/facts/{name}") for name in ("wide", "compact"))
+    assert wide.count() == compact.count() == compact.where("dnd_player_ID IS NOT NULL AND dice_id IS NOT NULL").count() > 0
